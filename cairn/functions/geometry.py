@@ -300,16 +300,17 @@ def centroid(df: DataFrame, rings: str = RINGS, type_col: str = TYPE,
     asum = F.aggregate(ring_sums, acc0, signed)
 
     out = (df.withColumn("_c_x0", first[0]).withColumn("_c_y0", first[1])
-           .withColumn("_c_v", F.when(r.isNotNull(), vsum))
            .withColumn("_c_l", F.when(F.col(type_col).isin(*(LINE_TYPES + POLYGON_TYPES)), lsum))
            .withColumn("_c_a", F.when(F.col(type_col).isin(*POLYGON_TYPES), asum)))
+    # The vertex mean is a fallback, evaluated only for rows that need it.
     chosen = (F.when(F.col("_c_a")["w"] != 0, F.col("_c_a"))
               .when(F.col("_c_l")["w"] > 0, F.col("_c_l"))
-              .when(F.col("_c_v")["w"] > 0, F.col("_c_v")))
+              .when(r.isNotNull() & (F.aggregate(r, F.lit(0), lambda a, g: a + F.size(g["pts"]))
+                                     > 0), vsum))
     out = out.withColumn("_c", chosen)
     out = (out.withColumn(lon, F.col("_c")["x"] / F.col("_c")["w"] + F.col("_c_x0"))
            .withColumn(lat, F.col("_c")["y"] / F.col("_c")["w"] + F.col("_c_y0"))
-           .drop("_c_x0", "_c_y0", "_c_v", "_c_l", "_c_a", "_c"))
+           .drop("_c_x0", "_c_y0", "_c_l", "_c_a", "_c"))
     return bind(out, [lon, lat])
 
 

@@ -72,9 +72,20 @@ def gain() -> Column:
     return F.col("max_elevat") - F.col("min_elevat")
 
 
+# Exact sums behind the target means, so they do not depend on partitioning.
+SUM_TYPE = "decimal(30,9)"
+TOTAL_TYPE = "decimal(38,9)"
+
+
+def exact_mean(col: Column) -> Column:
+    """Mean of the non-null values, summed exactly and returned as a double."""
+    total = F.sum(col.cast(SUM_TYPE)).cast(TOTAL_TYPE)
+    return F.when(F.count(col) > 0, (total / F.count(col)).cast("double"))
+
+
 def seed_targets(seeds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(by..., seeds, target_length, target_gain); each mean skips its nulls."""
     return seeds.groupBy(*by).agg(
         F.count(F.lit(1)).alias("seeds"),
-        F.avg("length_mi_").alias("target_length"),
-        F.avg(gain()).alias("target_gain"))
+        exact_mean(F.col("length_mi_")).alias("target_length"),
+        exact_mean(gain()).alias("target_gain"))

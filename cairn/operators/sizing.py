@@ -17,3 +17,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     plans a shuffle join (with adaptive skew handling) instead.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def spread(df: DataFrame, factor: int = 2) -> DataFrame:
+    """Spread a small input over all cores before CPU-heavy row work.
+
+    A large table arrives in many file splits and is left untouched.  A
+    table read as fewer splits than ``factor`` times the default
+    parallelism (one Parquet row group reads as one task) is round-robin
+    repartitioned, so per-row geometry or pair scoring uses every core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism * factor
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
