@@ -38,21 +38,39 @@ def rows_of(df, cols) -> list[tuple]:
 
 
 def as_multiset(rows, digits: int = 6) -> list:
+    """Rows normalised and sorted on a coarse float rounding, for pairing."""
     return sorted((tuple(_norm(v, digits) for v in r) for r in rows),
                   key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0)
                                       for x in r))
 
 
-def assert_same(spark_df, sql: str, root: str, digits: int = 6) -> None:
+def assert_same(spark_df, sql: str, root: str, digits: int = 4) -> None:
     """The Spark rows equal the DuckDB rows as multisets, floats rounded."""
     cols = spark_df.columns
-    got = as_multiset(rows_of(spark_df, cols), digits)
+    got = _exact_sorted(rows_of(spark_df, cols), digits)
     con = duck(root)
     res = con.execute(sql)
     names = [d[0] for d in res.description]
     want_rows = res.fetchall()
     idx = [names.index(c) for c in cols]
-    want = as_multiset([tuple(r[i] for i in idx) for r in want_rows], digits)
+    want = _exact_sorted([tuple(r[i] for i in idx) for r in want_rows], digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w), f"{g} != {w}"
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
+def _exact_sorted(rows, digits):
+    """Sort rows on rounded floats but keep the unrounded values for comparison."""
+    def key(r):
+        return tuple((x is None, str(type(x)), x if x is not None else 0)
+                     for x in (_norm(v, digits) for v in r))
+    clean = [tuple(_norm(v, 12) for v in r) for r in rows]
+    return sorted(clean, key=key)
