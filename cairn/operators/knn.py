@@ -72,6 +72,7 @@ def nearest_k(points: DataFrame, cand: DataFrame, k: int, key: str = "_pid",
         if exact:
             certified = inside.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(
                 F.col("_n") >= k).select(key)
+            certified = certified.checkpoint(eager=True)
             out.append(top.join(certified, key, "left_semi"))
             todo = todo.join(certified, key, "left_anti")
         else:

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from cairn.operators.batch import distinct_requests
 from cairn.operators.knn import nearest_k
 from cairn.plans.geo import centroids
-from cairn.session import read_table
+from cairn.session import read_table, shared_dir
 
 
 def _origins_and_candidates(spark: SparkSession, root: str):
     req = distinct_requests(read_table(spark, root, "trail_requests")).select(
         "request_id", "lon", "lat").withColumn("_pid", F.struct("lon", "lat"))
     cand = centroids(read_table(spark, root, "trail_features").select("feature_id", "geometry"))
+    # The narrow centroid table is searched at several grid levels: write it
+    # once to the shared checkpoint folder instead of decoding geometry again.
+    shared_dir(spark)
     cand = cand.filter(F.col("centroid_lon").isNotNull()).select(
-        "feature_id", "centroid_lon", "centroid_lat")
+        "feature_id", "centroid_lon", "centroid_lat").checkpoint(eager=True)
     # Requests sharing an origin share the answer: search once per origin.
     points = req.select("_pid", "lon", "lat").distinct()
     return req, points, cand
