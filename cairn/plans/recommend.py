@@ -129,7 +129,9 @@ def recommend_trails(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_trails_nulls_last(spark: SparkSession, root: str) -> DataFrame:
     """The flagship with missing length or gain gaps ranked last at those cuts."""
-    return recommend(read_table(spark, root, "trail_features"), nulls_last=True)
+    return recommend(read_table(spark, root, "trail_features"), nulls_last=True).select(
+        "rank", "feature_id", "name", "length_mi_", "min_elevat", "max_elevat", "similarity",
+        "centroid_lon", "centroid_lat", "distance")
 
 
 def recommend_funnel_trace(spark: SparkSession, root: str) -> DataFrame:

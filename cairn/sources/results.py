@@ -51,3 +51,18 @@ def result_schema(df: DataFrame) -> str:
     if "centroid_lon" in df.columns:
         fields.append("centroid string")
     return ", ".join(fields)
+
+
+def shape_results(df: DataFrame) -> DataFrame:
+    """Reshape read-back results for presentation.
+
+    ``name`` becomes ``_name``, ``place_id`` becomes ``_place_id`` and the
+    centroid becomes a ``[lon, lat]`` array; the elevation gain is added.
+    """
+    out = df.withColumnsRenamed({"name": "_name", "place_id": "_place_id"})
+    if "centroid_lon" in out.columns:
+        out = out.withColumn("centroid", F.array("centroid_lon", "centroid_lat")).drop(
+            "centroid_lon", "centroid_lat")
+    if "max_elevat" in out.columns and "min_elevat" in out.columns:
+        out = out.withColumn("elevationGain", F.col("max_elevat") - F.col("min_elevat"))
+    return out
