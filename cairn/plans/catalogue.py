@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cairn.functions import geometry as G
 from cairn.functions.text import is_blank, normal_form
 from cairn.operators.sizing import spread
-from cairn.schema import CATEGORICAL, NAME_COLUMNS
+from cairn.schema import CATEGORICAL, NAME_COLUMNS, PROPERTY_NAMES
 from cairn.session import read_table
 
 ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ssX"
@@ -30,12 +30,17 @@ def edit_time(col: Column) -> Column:
 def latest_versions(trails: DataFrame) -> DataFrame:
     """One row per non-null feature_id: its most recently edited version.
 
-    Order: edit time, then INPUT_DATE text, then geometry text (null lowest).
-    A ``max_by`` aggregate, reduced map-side, so a repeated id is cheap.
+    Order: edit time, then INPUT_DATE text, then geometry text (null lowest);
+    rows still tied are ordered by their remaining columns, so the choice is
+    deterministic.  A ``max_by`` aggregate, reduced map-side, so a repeated
+    id is cheap.
     """
     cols = trails.columns
+    skip = ("feature_id", "EDIT_DATE", "INPUT_DATE", "geometry")
+    rest = [c for c in PROPERTY_NAMES if c in cols and c not in skip]
+    rest += [c for c in cols if c not in PROPERTY_NAMES and c not in skip]
     key = F.struct(edit_time(F.col("EDIT_DATE")).alias("t"), F.col("INPUT_DATE"),
-                   F.col("geometry"))
+                   F.col("geometry"), *[F.col(c) for c in rest])
     best = F.max_by(F.struct(*[F.col(c) for c in cols]), key)
     return (trails.filter(F.col("feature_id").isNotNull()).groupBy("feature_id")
             .agg(best.alias("_v")).select(*[F.col(f"_v.{c}").alias(c) for c in cols]))
@@ -221,3 +226,35 @@ SELECT attribute, normal_value, value, rows FROM n
 WHERE (attribute, normal_value) IN (SELECT attribute, normal_value FROM n
   GROUP BY attribute, normal_value HAVING count(*) >= 2)
 """
+
+_LATEST_SQL = """
+WITH t AS (SELECT *, try_strptime(regexp_replace(EDIT_DATE, '^(\\d{4})/(\\d{2})/(\\d{2})$',
+             '\\1-\\2-\\3T00:00:00Z'), '%Y-%m-%dT%H:%M:%SZ') AS et FROM trail_features
+           WHERE feature_id IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY feature_id ORDER BY et DESC NULLS LAST,
+        INPUT_DATE DESC NULLS LAST, geometry DESC NULLS LAST, {rest}) AS rn FROM t)
+SELECT * EXCLUDE (et, rn) FROM r WHERE rn = 1
+""".replace("{rest}", ", ".join(
+    f"{c} DESC NULLS LAST" for c in PROPERTY_NAMES
+    if c not in ("feature_id", "EDIT_DATE", "INPUT_DATE")))
+
+# Reference SQL: one current row per feature id.
+LATEST_TRAIL_VERSIONS_SQL = ("WITH l AS (" + _LATEST_SQL + ") SELECT feature_id, EDIT_DATE, "
+                             "name, surface, dogs, length_mi_, geometry FROM l")
+
+# Reference SQL: recorded miles per managing agency.
+MILES_BY_MANAGER_SQL = ("WITH l AS (" + _LATEST_SQL + "),\n"
+                        "g AS (SELECT nullif(lower(regexp_replace(manager, '^\\s+|\\s+$', '', 'g')), '')"
+                        " AS manager, length_mi_ FROM l)\n"
+                        "SELECT manager, count(*) AS features, coalesce(sum(CASE WHEN length_mi_ >= 0 "
+                        "THEN length_mi_ END), 0) AS miles, avg(CASE WHEN length_mi_ >= 0 THEN "
+                        "length_mi_ END) AS mean_miles FROM g GROUP BY manager")
+
+# Reference SQL: elevation and length statistics per surface.
+ELEVATION_PROFILE_BY_SURFACE_SQL = (
+    "WITH l AS (" + _LATEST_SQL + "),\n"
+    "g AS (SELECT nullif(lower(regexp_replace(surface, '^\\s+|\\s+$', '', 'g')), '') AS surface,"
+    " CASE WHEN max_elevat - min_elevat >= 0 THEN max_elevat - min_elevat END AS gain,"
+    " CASE WHEN length_mi_ >= 0 THEN length_mi_ END AS len FROM l)\n"
+    "SELECT surface, count(*) AS features, avg(gain) AS mean_gain, max(gain) AS max_gain,"
+    " avg(len) AS mean_length FROM g GROUP BY surface")

@@ -172,3 +172,16 @@ SELECT source, CASE WHEN d < 60000000 THEN 'under_1m' WHEN d < 3600000000 THEN '
   floor(max(d) / 1000000)::BIGINT AS max_delay_seconds
 FROM a GROUP BY 1, 2
 """
+
+# Reference SQL: requests answered with nothing or with defaults.
+VALIDATE_TRAIL_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) *,
+  list_filter(names, lambda x: x IS NOT NULL) AS nn FROM trail_requests)
+SELECT request_id, 'no_names' AS rule FROM r WHERE len(nn) = 0
+UNION ALL SELECT request_id, 'no_temperature' FROM r WHERE optimal_temp IS NULL
+UNION ALL SELECT request_id, 'default_origin' FROM r WHERE origin_lon IS NULL OR origin_lat IS NULL
+UNION ALL SELECT request_id, 'origin_out_of_range' FROM r
+  WHERE origin_lon < -180 OR origin_lon > 180 OR origin_lat < -90 OR origin_lat > 90
+UNION ALL SELECT request_id, 'padded_name' FROM r
+  WHERE len(list_filter(nn, lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g') <> x)) > 0
+"""

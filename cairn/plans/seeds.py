@@ -120,3 +120,18 @@ SIMILARITY_SCORES_SQL = (
     "SELECT c.feature_id, (" + " + ".join(
         f"(SELECT count(*) FROM s WHERE s.{a} = c.{a})" for a in CATEGORICAL)
     + ")::DOUBLE AS similarity FROM c")
+
+# Reference SQL: the default seeds with their first matching name column.
+MATCH_SEEDS_SQL = """
+SELECT feature_id, name,
+  CASE WHEN name IN ('Bristlecone Divide Trail', 'Granite Ridge Trail') THEN 'name'
+       WHEN name_1 IN ('Bristlecone Divide Trail', 'Granite Ridge Trail') THEN 'name_1'
+       WHEN name_2 IN ('Bristlecone Divide Trail', 'Granite Ridge Trail') THEN 'name_2'
+       ELSE 'name_3' END AS matched_column""" + _SEEDS_SQL
+
+# Reference SQL: rows per similarity score and rows at or above it.
+SIMILARITY_HISTOGRAM_SQL = (
+    "WITH s AS (" + SIMILARITY_SCORES_SQL + "),\n"
+    "h AS (SELECT similarity, count(*) AS rows FROM s GROUP BY similarity)\n"
+    "SELECT similarity, rows, sum(rows) OVER (ORDER BY similarity DESC ROWS BETWEEN "
+    "UNBOUNDED PRECEDING AND CURRENT ROW) AS rows_at_or_above FROM h")
