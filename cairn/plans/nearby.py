@@ -30,7 +30,10 @@ def _origins_and_candidates(spark: SparkSession, root: str):
 def nearest_trails_per_request(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k features nearest every request's origin (exact)."""
     req, points, cand = _origins_and_candidates(spark, root)
-    near = nearest_k(points, cand, k)
+    # The first grid level follows the density, so most origins are certified
+    # there with a few dozen candidates each; coarser levels catch the rest.
+    g = cell_for_density(cand, k, per_circle=3.0)
+    near = nearest_k(points, cand, k, levels=(g, 10 * g, 100 * g))
     return req.select("request_id", "_pid").join(near, "_pid").select(
         "request_id", F.col("rank").cast("int"), "feature_id", "distance")
 
