@@ -20,7 +20,7 @@ from cairn.operators.sizing import DEFAULT_BROADCAST_ROWS
 from cairn.schema import CATEGORICAL
 
 
-def _map_col(c: str) -> str:
+def map_column(c: str) -> str:
     return f"_w_{c}"
 
 
@@ -28,7 +28,7 @@ def profile_maps(profile: DataFrame, cols: Sequence[str] = CATEGORICAL,
                  by: Sequence[str] = ()) -> DataFrame:
     """One row per ``by`` key with a value->weight map for each attribute."""
     aggs = [F.map_from_entries(F.collect_list(F.when(
-        F.col("attribute") == c, F.struct("value", "weight")))).alias(_map_col(c))
+        F.col("attribute") == c, F.struct("value", "weight")))).alias(map_column(c))
         for c in cols]
     return profile.groupBy(*by).agg(*aggs)
 
@@ -37,7 +37,7 @@ def score_from_maps(cols: Sequence[str] = CATEGORICAL) -> Column:
     """Similarity from the per-attribute weight maps on the same row."""
     total = None
     for c in cols:
-        term = F.coalesce(F.try_element_at(F.col(_map_col(c)), F.col(c)), F.lit(0))
+        term = F.coalesce(F.try_element_at(F.col(map_column(c)), F.col(c)), F.lit(0))
         total = term if total is None else total + term
     return total.cast("double")
 
@@ -59,7 +59,7 @@ def similarity(df: DataFrame, profile: DataFrame, cols: Sequence[str] = CATEGORI
         maps = profile_maps(profile, cols)
         return (df.crossJoin(F.broadcast(maps))
                 .withColumn(out, score_from_maps(cols))
-                .drop(*[_map_col(c) for c in cols]))
+                .drop(*[map_column(c) for c in cols]))
     scored = df
     for c in cols:
         part = (profile.filter(F.col("attribute") == c)
