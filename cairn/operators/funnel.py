@@ -34,8 +34,40 @@ def _gap_order(col: str, nulls_last: bool) -> Column:
     return F.col(col).asc_nulls_last() if nulls_last else F.col(col).asc_nulls_first()
 
 
-def top_by_similarity(df: DataFrame, k: int = 1000) -> DataFrame:
-    return df.orderBy(F.col("similarity").desc(), tie()).limit(k)
+def similarity_floor(df: DataFrame, k: int) -> DataFrame:
+    """One row: the similarity of the k-th best row (the lowest, if fewer rows).
+
+    Scores are whole numbers, so the histogram of scores is small; it is a
+    partial and final aggregate, and the cumulative count runs over it.
+    """
+    hist = df.groupBy("similarity").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy(F.col("similarity").desc()).rowsBetween(Window.unboundedPreceding,
+                                                                Window.currentRow)
+    hist = hist.withColumn("_cum", F.sum("_n").over(w))
+    return hist.agg(F.coalesce(F.max(F.when(F.col("_cum") >= k, F.col("similarity"))),
+                               F.min("similarity")).alias("_floor"))
+
+
+# Rows the single final merge of a top-k may receive before the score floor
+# is applied first (tasks x k).
+MAX_MERGE_ROWS = 2_000_000
+
+
+def top_by_similarity(df: DataFrame, k: int = 1000,
+                      max_merge_rows: int = MAX_MERGE_ROWS) -> DataFrame:
+    """The k highest scores, ties on feature_id.
+
+    A top-k keeps k rows per task and merges them in one task.  When tasks
+    times k would exceed ``max_merge_rows``, rows below the k-th score (which
+    can never qualify) are dropped in the scan first, using the score
+    histogram; the merge then sees about k rows plus ties at the floor.  The
+    extra histogram pass is skipped for inputs small enough to merge.
+    """
+    if df.rdd.getNumPartitions() * k <= max_merge_rows:
+        return df.orderBy(F.col("similarity").desc(), tie()).limit(k)
+    floor = F.broadcast(similarity_floor(df, k))
+    kept = df.crossJoin(floor).filter(F.col("similarity") >= F.col("_floor")).drop("_floor")
+    return kept.orderBy(F.col("similarity").desc(), tie()).limit(k)
 
 
 def closest_by_length(df: DataFrame, k: int = 100, nulls_last: bool = False) -> DataFrame:

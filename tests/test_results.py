@@ -66,3 +66,13 @@ def test_weather_results_round_trip(spark, sf001):
     back = results.read_results(spark, path, results.result_schema(df))
     assert sorted(r["rank"] for r in back.collect()) == list(range(1, df.count() + 1))
     assert sorted(r["weather_rank"] for r in back.collect()) == list(range(1, df.count() + 1))
+
+
+def test_score_floor_path_gives_same_first_cut(spark, sf001):
+    from cairn.operators import funnel
+    scored, _ = R.scored_candidates(spark.read.parquet(f"{sf001}/trail_features.parquet"),
+                                    ["Bristlecone Divide Trail", "Granite Ridge Trail"])
+    plain = funnel.top_by_similarity(scored, 1000)
+    floored = funnel.top_by_similarity(scored, 1000, max_merge_rows=0)
+    cols = ["feature_id", "similarity"]
+    assert as_multiset(rows_of(plain, cols)) == as_multiset(rows_of(floored, cols))
