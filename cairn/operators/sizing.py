@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows above which a dimension table is joined by shuffle, not broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# The tables checked here are narrow (tens to a few hundred bytes a row), so
+# this keeps a broadcast in the tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
