@@ -4,12 +4,14 @@
 2. Two sets that are similar enough share a shingle among the first few of each, in any
    order common to all. The order puts frequent shingles last. Classes that share such a
    shingle form a group, and equal groups count once.
-3. Inside a group the sets are points: how many of a set's shingles hash to each of 64
-   coordinates. Two sets share at most the sum of the coordinate-wise minima. A packed
-   R-tree over the points applies that bound to whole boxes first, then to points.
+3. Inside a group the sets are points: how many of a set's shingles hash to each
+   coordinate. Two sets share at most the sum of the coordinate-wise minima. A packed
+   R-tree over the points applies that bound to whole boxes first, then to points. Larger
+   sets get more coordinates, as the bound tells little once all counts are high.
 4. Pairs that survive are verified on the full sets.
 
-In a large group each member first meets 16 leaders only. What those links connect needs
+In a large group each member first meets a few leaders only: the members that share most
+with others, such as the text from which a group of near-copies was made. What those links connect needs
 no more comparing, and the rest of the group is then compared in full. So a group of
 near-copies costs about as much as it has members, and no link between components is lost.
 """
@@ -29,8 +31,9 @@ from cairn.session import read_table
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-COORDINATES = 64
-LEADERS = 16
+LEAST_COORDINATES = 64
+SHINGLES_PER_COORDINATE = 2
+LEADERS = 4
 BLOCK_MEMBERS = 2048
 LEAF = 16
 #: Shingles seen this often in one task may be frequent in the corpus; the most frequent
@@ -64,6 +67,15 @@ def class_of(tokens: np.ndarray) -> int:
     return int((mix(tokens).sum(dtype=np.uint64) | np.uint64(1)).astype(np.int64)) if len(tokens) else 0
 
 
+def point_of(tokens: np.ndarray) -> np.ndarray:
+    """The number of shingles at each coordinate, two at most on average.
+
+    The number of coordinates is a power of two.
+    """
+    size = max(LEAST_COORDINATES, 1 << (len(tokens) // SHINGLES_PER_COORDINATE).bit_length())
+    return np.bincount((tokens & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint8)
+
+
 def describe(docs: DataFrame) -> DataFrame:
     """A row for each document, and rows with shingles that were frequent in a task."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,8 +85,7 @@ def describe(docs: DataFrame) -> DataFrame:
             for tokens in shingle_sets(batch["text"]):
                 sizes.append(len(tokens))
                 classes.append(class_of(tokens))
-                points.append(np.bincount((tokens % np.uint64(COORDINATES)).astype(np.int64),
-                                          minlength=COORDINATES).astype(np.uint32).tobytes())
+                points.append(point_of(tokens).tobytes())
                 if classes[-1] not in seen:
                     seen.add(classes[-1])
                     fresh.append(tokens)
@@ -147,32 +158,46 @@ def shared_groups(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFr
             .groupBy("bucket").applyInArrow(meet, "group long, class long").distinct())
 
 
-def may_link(size: np.ndarray, points: np.ndarray, first: np.ndarray,
+def may_link(size: np.ndarray, points: list[np.ndarray], first: np.ndarray,
              second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of members (``first`` by ``second``) whose points allow a link.
 
+    Sets of similar size have equally many coordinates, or one has twice as many. Then
+    adding up its halves gives the point with fewer.
+    """
+    width = np.array([len(p) for p in points])
+    found = [(first[:0], second[:0])]
+    for wide in np.unique(width[second]):
+        others = second[width[second] == wide]
+        for mine, narrow in ((first[width[first] == w], min(w, wide)) for w in (wide // 2, wide, wide * 2)):
+            if len(mine):
+                found.append(search_tree(
+                    size, np.stack([points[i].reshape(-1, narrow).sum(0) for i in mine]), mine,
+                    np.stack([points[i].reshape(-1, narrow).sum(0) for i in others]), others))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def search_tree(size: np.ndarray, mine: np.ndarray, first: np.ndarray, others: np.ndarray,
+                second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs whose points ``mine`` and ``others`` allow a link.
+
     ``second`` is packed into an R-tree of one level of boxes: members in the order of
     their set sizes, a box for every 16 of them.
     """
-    second = second[np.argsort(size[second], kind="stable")]
+    order = np.argsort(size[second], kind="stable")
+    second, others = second[order], others[order].astype(np.int32)
     starts = np.arange(0, len(second), LEAF)
-    high = np.maximum.reduceat(points[second], starts)
+    high = np.maximum.reduceat(others, starts)
     least = size[second][starts]
     a, b = [], []
-    for low in range(0, len(first), 64):
-        mine = first[low:low + 64]
-        bound = np.minimum(points[mine][:, None], high[None]).sum(2)
-        i, leaf = np.nonzero(bound >= needed(size[mine][:, None] + least[None]))
-        i = np.repeat(i, LEAF)
-        j = (starts[leaf][:, None] + np.arange(LEAF)).ravel()
-        i, j = i[j < len(second)], second[j[j < len(second)]]
-        i = mine[i]
-        for cut in range(0, len(i), 1 << 16):
-            x, y = i[cut:cut + (1 << 16)], j[cut:cut + (1 << 16)]
-            fits = np.minimum(points[x], points[y]).sum(1) >= needed(size[x] + size[y])
-            a.append(x[fits])
-            b.append(y[fits])
-    return (np.concatenate(a), np.concatenate(b)) if a else (np.zeros(0, int), np.zeros(0, int))
+    for i, point in zip(first, mine.astype(np.int32)):
+        boxes = np.minimum(point, high).sum(1) >= needed(size[i] + least)
+        for start in starts[boxes]:
+            rows = slice(start, start + LEAF)
+            fits = np.minimum(point, others[rows]).sum(1) >= needed(size[i] + size[second[rows]])
+            b.append(second[rows][fits])
+            a.append(np.full(len(b[-1]), i))
+    return (np.concatenate(a), np.concatenate(b)) if a else (first[:0], second[:0])
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -202,23 +227,22 @@ def group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
 def candidate_pairs(members: DataFrame, leaders_only: bool) -> DataFrame:
     """Pairs of classes that may be linked: ``a`` < ``b``.
 
-    ``members`` has ``group``, ``class``, ``n_shingles``, ``point`` and ``label``; members
-    with the same label need no comparing. Large groups are cut into blocks, and every two
+    ``members`` has ``group``, ``class``, ``n_shingles``, ``point``, ``shared`` and ``label``;
+    members with the same label need no comparing. Large groups are cut into blocks, and every two
     blocks meet in a task of their own.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["group", "left", "right"]):
             name, label, size = (table[c].to_numpy() for c in ("class", "label", "n_shingles"))
-            block, left, right = (table[c].to_numpy() for c in ("block", "left", "right"))
-            points = np.frombuffer(b"".join(p.as_py() for p in table["point"]), np.uint32)
-            points = points.reshape(-1, COORDINATES).astype(np.int32)
+            block, left, right, shared = (table[c].to_numpy() for c in ("block", "left", "right", "shared"))
+            points = [np.frombuffer(p.as_py(), np.uint8) for p in table["point"]]
             found = []
             for start, end in zip(starts, [*starts[1:], len(table)]):
                 rows = np.arange(start, end)
                 first = rows[block[rows] == left[rows]]
                 second = rows[block[rows] == right[rows]]
                 if leaders_only:
-                    searches = [(first[np.argsort(name[first])][:LEADERS], second)]
+                    searches = [(first[np.lexsort((name[first], -shared[first]))][:LEADERS], second)]
                 else:  # members with the commonest label need only meet the others
                     labels, count = np.unique(label[rows], return_counts=True)
                     rare = label != labels[count.argmax()]
@@ -227,7 +251,8 @@ def candidate_pairs(members: DataFrame, leaders_only: bool) -> DataFrame:
                         searches.append((first[~rare[first]], second[rare[second]]))
                 for some, others in searches:
                     if len(some) and len(others):
-                        a, b = may_link(size, points, some, others)
+                        a, b = may_link(size[start:end], points[start:end], some - start, others - start)
+                        a, b = a + start, b + start
                         apart = (label[a] != label[b]) & (name[a] != name[b])
                         found.append(np.stack([name[a[apart]], name[b[apart]]]))
             if found:
@@ -247,7 +272,7 @@ def candidate_pairs(members: DataFrame, leaders_only: bool) -> DataFrame:
     else:
         rows = (rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other")))
-    return (rows.select("group", "left", "right", "block", "class", "label", "n_shingles", "point")
+    return (rows.select("group", "left", "right", "block", "class", "label", "shared", "n_shingles", "point")
             .repartition("group", "left", "right").sortWithinPartitions("group", "left", "right")
             .mapInArrow(search, "a long, b long").distinct())
 
@@ -322,7 +347,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     groups = shared_groups(docs, np.sort(np.array(frequent, np.int64).view(np.uint64)),
                            max(16, total // BUCKET_SHINGLES))
     points = described.where("class != 0 and doc_id is not null").dropDuplicates(["class"]).drop("doc_id")
-    members = saved(groups.join(points, "class").withColumn("label", F.col("class")), "shingle-groups")
+    groups = saved(groups, "shingle-groups")
+    shared = (groups.join(groups.groupBy("group").agg(F.count("*").alias("m")), "group")
+              .groupBy("class").agg(F.sum("m").alias("shared")))
+    members = groups.join(points.join(shared, "class"), "class").withColumn("label", F.col("class"))
 
     pairs = saved(candidate_pairs(members, leaders_only=True), "shingle-pairs")
     ends = pairs.select(F.col("a").alias("class")).unionAll(pairs.select("b"))
