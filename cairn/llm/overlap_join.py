@@ -18,6 +18,7 @@ near-copies costs about as much as it has members, and no link between component
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,7 +86,7 @@ def describe(docs: DataFrame) -> DataFrame:
             for tokens in shingle_sets(batch["text"]):
                 sizes.append(len(tokens))
                 classes.append(class_of(tokens))
-                points.append(point_of(tokens).tobytes())
+                points.append(zlib.compress(point_of(tokens), 1))
                 if classes[-1] not in seen:
                     seen.add(classes[-1])
                     fresh.append(tokens)
@@ -235,7 +236,7 @@ def candidate_pairs(members: DataFrame, leaders_only: bool) -> DataFrame:
         for table, starts in whole_groups(batches, ["group", "left", "right"]):
             name, label, size = (table[c].to_numpy() for c in ("class", "label", "n_shingles"))
             block, left, right, shared = (table[c].to_numpy() for c in ("block", "left", "right", "shared"))
-            points = [np.frombuffer(p.as_py(), np.uint8) for p in table["point"]]
+            points = [np.frombuffer(zlib.decompress(p.as_py()), np.uint8) for p in table["point"]]
             found = []
             for start, end in zip(starts, [*starts[1:], len(table)]):
                 rows = np.arange(start, end)
