@@ -83,7 +83,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, int] | None = None,
            .withColumn("order", schedule(F.col("sources.parts"), F.col("period"))))
     plan = one.select("order", "period", F.posexplode("sources").alias("i", "s")).select(
         "s.key", "s.parts", "period",
-        F.floor(F.col("s.total") / block_bytes).cast("long").alias("blocks"),
+        F.greatest(F.ceil(F.col("s.total") / block_bytes), F.lit(1)).cast("long").alias("blocks"),
         F.filter(F.transform("order", lambda x, t: F.when(x == F.col("i"), t)),
                  lambda t: t.isNotNull()).alias("slots"))
 
@@ -91,13 +91,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, int] | None = None,
         return (F.floor(block / F.col("parts")) * F.col("period")
                 + F.get("slots", (block % F.col("parts")).cast("int"))).cast("long")
 
-    plan = saved(plan.withColumn("blocks", F.col("blocks") + 1)
-                 .withColumn("end", F.max(slot_of(F.col("blocks") - 1)).over(Window.partitionBy()) + 1),
+    plan = saved(plan.withColumn("end", F.max(slot_of(F.col("blocks") - 1)).over(Window.partitionBy()) + 1),
                  "mix-plan")
     # a row for each source and a number for each slot of a period: a few hundred KB at most
     placed = (running_total(rows, "key", ["doc_id", "text_hash"], "bytes", "start")
               .join(F.broadcast(plan), "key")
-              .withColumn("block", F.floor(F.col("start") / block_bytes)))
+              .withColumn("block", F.least(F.floor(F.col("start") / block_bytes), F.col("blocks") - 1)))
     rounds = F.ceil(F.col("end") / F.col("period")) * F.col("parts")
     epochs = F.floor((rounds - 1 - F.col("block")) / F.col("blocks"))
     return (placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs.cast("int"))))

@@ -35,7 +35,7 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     Its tokens are runs of letters, digits or marks with at most one space in front,
     or white space. So a text may be cut before a space that follows a visible
     character, before a mark that follows a letter, and before a letter that
-    follows a newline. After characters that may be Unicode white space nothing is cut.
+    follows a single newline. After characters that may be Unicode white space nothing is cut.
     """
     cut = np.zeros(len(data), bool)
     before, here = data[:-1], data[1:]
@@ -46,7 +46,7 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     wide[1:] &= before >= 0x80
     cut &= ~wide
     cut[1:] |= IS_MARK[here] & IS_LETTER[before]
-    cut[1:] |= IS_LETTER[here] & (before == 0x0A)
+    cut[2:] |= IS_LETTER[data[2:]] & (data[1:-1] == 0x0A) & ~IS_BLANK[data[:-2]] & (data[:-2] < 0x80)
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     return np.flatnonzero(cut)
 
