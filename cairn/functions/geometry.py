@@ -131,7 +131,7 @@ def decode(df: DataFrame, col: str = "geometry") -> DataFrame:
     misnested = F.exists(rings, lambda r: r.isNull() | r["pts"].isNull() | F.exists(
         r["pts"], lambda p: p.isNull() | (F.size(p) < 2)))
     null_ord = F.exists(rings, lambda r: F.exists(
-        r["pts"], lambda p: F.get(p, 0).isNull() | F.get(p, 1).isNull()))
+        r["pts"], lambda p: F.exists(p, lambda ordinate: ordinate.isNull())))
     status = (F.when(F.col(col).isNull(), "missing")
               .when(F.col(v).isNull(), "unreadable")
               .when(~t.isin(*SUPPORTED_TYPES) | t.isNull(), "unsupported")

@@ -38,10 +38,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.filter(F.col("src") != F.col("dst")).distinct()
 
 
-def components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """(node, component): each node labelled with the smallest node of its component.
 
-    ``edges`` has string columns ``src`` and ``dst``; isolated nodes need a
+    ``edges`` has columns ``src`` and ``dst`` of one type; isolated nodes need a
     self edge.  After convergence every edge points from a node to its
     component's minimum.
     """
@@ -51,7 +51,7 @@ def components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
     e = e.checkpoint(eager=True)
     prev = -1
-    for _ in range(max_rounds):
+    while True:
         e = _small_star(_large_star(e)).checkpoint(eager=True)
         sig = e.agg(F.count(F.lit(1)).alias("n"),
                     F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")).first()
@@ -64,7 +64,7 @@ def components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         "node", F.coalesce("component", "node").alias("component"))
 
 
-def hops_from(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def hops_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """(node, hops): breadth-first distance from the nearest source node.
 
     One round per hop level; each round joins only the newest frontier with
@@ -76,7 +76,7 @@ def hops_from(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000) ->
         eager=True)
     frontier = reached
     level = 0
-    while level < max_rounds:
+    while True:
         level += 1
         nxt = (frontier.join(sym, frontier["node"] == sym["src"]).select(
             F.col("dst").alias("node")).distinct()

@@ -45,14 +45,14 @@ def approx_top_requested_names(spark: SparkSession, root: str, share: float = 0.
     """Names asked for by a large share of requests, from a frequent-items sketch.
 
     The sketch tracks ``max_tracked`` items, so an estimate is off by at most
-    (names listed) / max_tracked; names estimated at ``share`` of requests or
+    (names listed) / max_tracked; all names estimated at ``share`` of requests or
     more are reported.
     """
     reqs = read_table(spark, root, "trail_requests").dropDuplicates(["request_id"])
     names = reqs.select(F.explode(F.array_distinct("names")).alias("name")).filter(
         F.col("name").isNotNull())
     n = reqs.agg(F.count(F.lit(1)).alias("_n"))
-    top = names.agg(F.expr(f"approx_top_k(name, 200, {max_tracked})").alias("t"))
+    top = names.agg(F.expr(f"approx_top_k(name, {max_tracked}, {max_tracked})").alias("t"))
     out = top.select(F.inline("t")).crossJoin(n)
     return out.filter(F.col("count") >= F.col("_n") * share).select(
         F.col("item").alias("name"), F.col("count").cast("bigint").alias("requests"))

@@ -87,15 +87,15 @@ def funnel_trace(trails: DataFrame, names: Sequence[str] = DEFAULT_NAMES,
                  origin: tuple[float, float] = DEFAULT_ORIGIN,
                  cuts: Sequence[int] = DEFAULT_CUTS, nulls_last: bool = False,
                  radius: float = EARTH_RADIUS_M) -> DataFrame:
-    """How far each first-cut survivor got: last stage and place in its order.
+    """How far each first-cut survivor got: the last cut it survived, and its place in
+    the order of the last cut it entered.
 
     Only the 1000 first-cut survivors are traced, so the stages are joined on
     a position number assigned inside that bounded set.
     """
     k1, k2, k3, k4 = cuts
     scored, targets = scored_candidates(trails, names)
-    t1 = funnel.ranked(funnel.top_by_similarity(scored, k1),
-                       [F.col("similarity").desc(), funnel.tie()], out="_p1")
+    t1 = funnel.top_by_similarity(scored, k1)
     t1 = t1.crossJoin(F.broadcast(targets.select("target_length", "target_gain")))
     t1 = t1.withColumn("length_gap", funnel.length_gap()).withColumn(
         "gain_gap", funnel.gain_gap())
@@ -104,19 +104,17 @@ def funnel_trace(trails: DataFrame, names: Sequence[str] = DEFAULT_NAMES,
               else F.col("length_gap").asc_nulls_first())
     order3 = (F.col("gain_gap").asc_nulls_last() if nulls_last
               else F.col("gain_gap").asc_nulls_first())
+    # A row's place at a cut counts those that entered the cut; the others come after them.
     t1 = funnel.ranked(t1, [order2, funnel.tie()], out="_p2").withColumn(
-        "_p2", F.when(F.col("_p2") <= k2, F.col("_p2")))
-    in2 = F.col("_p2").isNotNull()
-    t1 = funnel.ranked(t1.withColumn("_in2", ~in2), [F.col("_in2"), order3, funnel.tie()],
-                       out="_p3").withColumn("_p3", F.when(in2 & (F.col("_p3") <= k3),
-                                                           F.col("_p3")))
-    in3 = F.col("_p3").isNotNull()
-    t1 = funnel.ranked(t1.withColumn("_in3", ~(in3 & F.col("distance").isNotNull())),
-                       [F.col("_in3"), F.col("distance").asc(), funnel.tie()],
-                       out="_p4").withColumn("_p4", F.when(~F.col("_in3") & (F.col("_p4") <= k4),
-                                                           F.col("_p4")))
-    stage = (F.when(F.col("_p4").isNotNull(), 4).when(in3, 3).when(in2, 2).otherwise(1))
-    position = F.coalesce("_p4", "_p3", "_p2", "_p1")
+        "_out2", F.col("_p2") > k2)
+    t1 = funnel.ranked(t1, [F.col("_out2"), order3, funnel.tie()], out="_p3").withColumn(
+        "_out3", F.col("_out2") | (F.col("_p3") > k3))
+    t1 = funnel.ranked(t1, [F.col("_out3"), F.col("distance").asc_nulls_last(), funnel.tie()],
+                       out="_p4")
+    chosen = ~F.col("_out3") & F.col("distance").isNotNull() & (F.col("_p4") <= k4)
+    stage = F.when(F.col("_out2"), 1).when(F.col("_out3"), 2).when(~chosen, 3).otherwise(4)
+    position = F.when(F.col("_out2"), F.col("_p2")).when(F.col("_out3"), F.col("_p3")).otherwise(
+        F.col("_p4"))
     return t1.select("feature_id", stage.cast("int").alias("stage"),
                      position.cast("int").alias("position"), "similarity",
                      "length_gap", "gain_gap", "distance")

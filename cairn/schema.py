@@ -13,12 +13,6 @@ CATEGORICAL = (
 # Columns that may hold a trail's name; a liked name matches any of them.
 NAME_COLUMNS = ("name", "name_1", "name_2", "name_3")
 
-# Properties the recommender drops on load: dates, passthrough codes, links.
-DROPPED_ON_LOAD = (
-    "EDIT_DATE", "INPUT_DATE", "groomer_ur", "trail_nu_1", "trail_num",
-    "trail_num1", "trail_num_", "url", "place_id_1", "place_id_2", "place_id_3",
-)
-
 # The 42 feature properties of a delivered GeoJSON feature, with their types.
 PROPERTIES_DDL = (
     "EDIT_DATE string, INPUT_DATE string, access string, atv string, bike string, "

@@ -40,14 +40,17 @@ def read_table(spark: SparkSession, root: str, name: str):
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    Uses ``spark.checkpoint.dir`` when the session names one.  Only when it is
-    unset (a local session) a fresh folder is made and registered, so every
-    later call in the session sees the same location.
+    Uses ``spark.checkpoint.dir`` when the session names one.  A local session
+    without it gets a fresh folder, registered so that every later call sees
+    the same location.  On a cluster the setting is required, because the
+    executors could not reach a folder of the driver's machine.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         path = tempfile.mkdtemp(prefix="cairn-")
         spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
