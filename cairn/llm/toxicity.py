@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cairn.llm.labelled import fold, training_rows
+from cairn.llm.storage import saved
 from cairn.llm.words import LOWER, hash_words, split_words, text_bytes
 from cairn.session import read_table
 
@@ -89,21 +90,17 @@ def noisy_or(p: np.ndarray, first: np.ndarray) -> np.ndarray:
     return -np.expm1(np.add.reduceat(np.log1p(-p), first[:-1])) if len(first) > 1 else np.zeros(0)
 
 
-def fit(bags: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, rounds: int = 150,
-        rate: float = 0.1, decay: float = 5e-5) -> Model:
-    """Fit word weights; a bag holds a document's word hashes and their sentence numbers."""
-    if not bags:
+def fit(words: np.ndarray, at: np.ndarray, sentence: np.ndarray, sizes: np.ndarray, y: np.ndarray,
+        rounds: int = 150, rate: float = 0.1, decay: float = 5e-5) -> Model:
+    """Fit a weight for each of ``words``.
+
+    Word ``at[i]`` stands in sentence ``sentence[i]``, counted over all documents;
+    document j has ``sizes[j]`` sentences and the label ``y[j]``.
+    """
+    if not len(y):
         return Model(0.0, np.zeros(0, np.uint64), np.zeros(0))
-    distinct = np.concatenate([np.unique(h) for h, _ in bags])
-    words, documents = np.unique(distinct, return_counts=True)
-    words = words[documents >= max(3, LEAST_SHARE * min(y.sum(), len(y) - y.sum()))]
-    sizes = np.array([s.max(initial=0) + 1 for _, s in bags])
     first = np.concatenate([[0], np.cumsum(sizes)])
-    hashes = np.concatenate([h for h, _ in bags])
-    sentence = np.concatenate([s + f for (_, s), f in zip(bags, first)]).astype(np.int64)
-    known = np.isin(hashes, words)
-    at, sentence = np.searchsorted(words, hashes[known]), sentence[known]
-    doc = np.repeat(np.arange(len(bags)), sizes)
+    doc = np.repeat(np.arange(len(y)), sizes)
     # clean documents are the many outside the sample, so they weigh more
     balance = np.where(y == 1, 0.25 / max(y.mean(), 1e-9), 0.75 / max(1 - y.mean(), 1e-9))
     state = np.zeros(len(words) + 1)
@@ -124,28 +121,43 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, rounds: int =
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
     """Fit on at most 4,000 labelled documents of each class, as ``labels.toxic`` marks them.
 
-    The driver gets the sample's word hashes only. Without labels every text scores a half
-    or more.
+    The driver gets the words that enough of the sample's documents share, and where these
+    stand. Without labels every text scores a half or more.
     """
+    sample = saved(training_rows(docs, labels, "toxic", usable, TRAINING_DOCUMENTS).where(
+        F.octet_length("text") <= LONGEST_TRAINING_BYTES), "toxicity-sample")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            s = read_sentences(batch["text"])
+            ends = np.searchsorted(s.sentence, s.first)
+            words, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *(
+                np.unique(s.hashes[a:b]) for a, b in zip(ends[:-1], ends[1:]))]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    smaller = min((r["count"] for r in sample.groupBy("label").count().collect()), default=0)
+    shared = (sample.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+              .where(F.col("n") >= max(3, LEAST_SHARE * smaller)).select("word").toArrow())
+    words = np.sort(shared["word"].to_numpy().view(np.uint64))
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, len(batch), ROWS_AT_ONCE):
-                rows = batch.slice(low, ROWS_AT_ONCE)
-                s = read_sentences(rows["text"])
-                ends = np.searchsorted(s.sentence, s.first)
-                bags = [(s.hashes[a:b].tobytes(), (s.sentence[a:b] - f).astype(np.int32).tobytes())
-                        for a, b, f in zip(ends[:-1], ends[1:], s.first)]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([h for h, _ in bags], pa.binary()), pa.array([n for _, n in bags], pa.binary()),
-                    rows["label"]], ["hashes", "sentence", "label"])
-
-    sample = training_rows(docs, labels, "toxic", usable, TRAINING_DOCUMENTS).where(
-        F.octet_length("text") <= LONGEST_TRAINING_BYTES)
-    found = sample.mapInArrow(extract, "hashes binary, sentence binary, label int").toArrow()
-    found = found.sort_by([("label", "ascending"), ("hashes", "ascending")])
-    bags = [(np.frombuffer(h.as_py(), np.uint64), np.frombuffer(n.as_py(), np.int32))
-            for h, n in zip(found["hashes"], found["sentence"])]
-    return fit(bags, found["label"].to_numpy())
+            s = read_sentences(batch["text"])
+            known = np.isin(s.hashes, words)
+            at, sentence = np.searchsorted(words, s.hashes[known]).astype(np.int32), s.sentence[known]
+            ends = np.searchsorted(sentence, s.first)
+            cuts = [*zip(ends[:-1], ends[1:], s.first)]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([at[a:b].tobytes() for a, b, _ in cuts], pa.binary()),
+                pa.array([(sentence[a:b] - f).astype(np.int32).tobytes() for a, b, f in cuts], pa.binary()),
+                pa.array(np.diff(s.first)), batch["label"]], ["at", "sentence", "sentences", "label"])
+
+    found = sample.mapInArrow(extract, "at binary, sentence binary, sentences long, label int").toArrow()
+    found = found.sort_by([("label", "ascending"), ("sentences", "ascending"), ("at", "ascending")])
+    sizes = found["sentences"].to_numpy()
+    at, sentence = (np.frombuffer(b"".join(v.as_py() for v in found[c]), np.int32) for c in ("at", "sentence"))
+    many = np.array([len(v.as_py()) // 4 for v in found["at"]], np.int64)
+    return fit(words, at, sentence + np.repeat(np.cumsum(sizes) - sizes, many), sizes, found["label"].to_numpy())
 
 
 def find_toxicity(docs: DataFrame, model: Model) -> DataFrame:
