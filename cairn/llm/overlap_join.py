@@ -37,6 +37,9 @@ SHINGLES_PER_COORDINATE = 2
 LEADERS = 4
 BLOCK_MEMBERS = 2048
 LEAF = 16
+#: A pair that shares several groups is reported by one of them where the groups noted for
+#: both members tell; this many are noted for each.
+NOTED_GROUPS = 8
 #: Shingles seen this often in one task may be frequent in the corpus; the most frequent
 #: ones, up to a fixed number, are ordered last. The result doesn't depend on the choice.
 OFTEN_IN_TASK = 3
@@ -225,11 +228,26 @@ def group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def candidate_pairs(members: DataFrame, leaders_only: bool) -> DataFrame:
+def reported_elsewhere(noted: np.ndarray, group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether rows ``a`` and ``b`` are also both in a noted group with a lower name.
+
+    The lowest group that a pair shares is never told to leave it out.
+    """
+    found = np.zeros(len(a), bool)
+    for low in range(0, len(a), ROWS_AT_ONCE):
+        i, j = a[low:low + ROWS_AT_ONCE], b[low:low + ROWS_AT_ONCE]
+        lower = noted[i] < group[i][:, None]
+        found[low:low + ROWS_AT_ONCE] = (
+            (noted[i][:, :, None] == noted[j][:, None, :]).any(2) & lower).any(1)
+    return found
+
+
+def candidate_pairs(members: DataFrame, points: DataFrame, leaders_only: bool) -> DataFrame:
     """Pairs of classes that may be linked: ``a`` < ``b``.
 
-    ``members`` has ``group``, ``class``, ``n_shingles``, ``point``, ``shared`` and ``label``;
-    members with the same label need no comparing. Large groups are cut into blocks, and every two
+    ``members`` has ``group``, ``class`` and ``label``; members with the same label need no
+    comparing. ``points`` has ``class``, ``n_shingles``, ``point`` and ``shared``; it joins the
+    members last, as points are what weighs. Large groups are cut into blocks, and every two
     blocks meet in a task of their own.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,6 +255,9 @@ def candidate_pairs(members: DataFrame, leaders_only: bool) -> DataFrame:
             name, label, size = (table[c].to_numpy() for c in ("class", "label", "n_shingles"))
             block, left, right, shared = (table[c].to_numpy() for c in ("block", "left", "right", "shared"))
             points = [np.frombuffer(zlib.decompress(p.as_py()), np.uint8) for p in table["point"]]
+            if not leaders_only:
+                group = table["group"].to_numpy()
+                noted = np.stack([table[f"noted_{i}"].to_numpy() for i in range(NOTED_GROUPS)], axis=1)
             found = []
             for start, end in zip(starts, [*starts[1:], len(table)]):
                 rows = np.arange(start, end)
@@ -255,7 +276,11 @@ def candidate_pairs(members: DataFrame, leaders_only: bool) -> DataFrame:
                         a, b = may_link(size[start:end], points[start:end], some - start, others - start)
                         a, b = a + start, b + start
                         apart = (label[a] != label[b]) & (name[a] != name[b])
-                        found.append(np.stack([name[a[apart]], name[b[apart]]]))
+                        a, b = a[apart], b[apart]
+                        if not leaders_only:
+                            once = ~reported_elsewhere(noted, group, a, b)
+                            a, b = a[once], b[once]
+                        found.append(np.stack([name[a], name[b]]))
             if found:
                 pairs = np.sort(np.concatenate(found, axis=1), axis=0)
                 pairs = np.unique(pairs, axis=1)
@@ -268,12 +293,19 @@ def candidate_pairs(members: DataFrame, leaders_only: bool) -> DataFrame:
     blocks = F.ceil(F.col("m") / BLOCK_MEMBERS).cast("int")
     rows = members.join(sizes, "group").withColumn("blocks", blocks).withColumn(
         "block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+    noted = []
     if leaders_only:
         rows = rows.withColumn("left", F.col("block")).withColumn("right", F.col("block"))
     else:
+        # a class is in no more groups than its text has shingles
+        lowest = rows.groupBy("class").agg(F.array_sort(F.collect_list("group")).alias("groups"))
+        noted = [f"noted_{i}" for i in range(NOTED_GROUPS)]
+        points = points.join(lowest, "class").select(*points.columns, *[
+            F.coalesce(F.get("groups", F.lit(i)), F.element_at("groups", -1)).alias(n) for i, n in enumerate(noted)])
         rows = (rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other")))
-    return (rows.select("group", "left", "right", "block", "class", "label", "shared", "n_shingles", "point")
+    return (rows.join(points, "class")
+            .select("group", "left", "right", "block", "class", "label", "shared", "n_shingles", "point", *noted)
             .repartition("group", "left", "right").sortWithinPartitions("group", "left", "right")
             .mapInArrow(search, "a long, b long").distinct())
 
@@ -351,15 +383,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     groups = saved(groups, "shingle-groups")
     shared = (groups.join(groups.groupBy("group").agg(F.count("*").alias("m")), "group")
               .groupBy("class").agg(F.sum("m").alias("shared")))
-    members = groups.join(points.join(shared, "class"), "class").withColumn("label", F.col("class"))
+    points = saved(points.join(shared, "class"), "shingle-points")
+    members = groups.withColumn("label", F.col("class"))
 
-    pairs = saved(candidate_pairs(members, leaders_only=True), "shingle-pairs")
+    pairs = saved(candidate_pairs(members, points, leaders_only=True), "shingle-pairs")
     ends = pairs.select(F.col("a").alias("class")).unionAll(pairs.select("b"))
     links = saved(verify(pairs, saved(sets_of(docs, described, ends.distinct()), "shingle-full")), "links")
     labels = saved(components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "labels")
     known = labels.select(F.col("node").alias("class"), F.col("component").alias("found"))
     relabelled = members.join(known, "class", "left").withColumn("label", F.coalesce("found", "label"))
-    more = saved(candidate_pairs(relabelled, leaders_only=False).join(pairs, ["a", "b"], "left_anti"), "more-pairs")
+    more = saved(candidate_pairs(relabelled, points, leaders_only=False).join(pairs, ["a", "b"], "left_anti"), "more-pairs")
     if not more.isEmpty():
         ends = more.select(F.col("a").alias("class")).unionAll(more.select("b"))
         late = verify(more, saved(sets_of(docs, described, ends.distinct()), "shingle-full"))
