@@ -6,7 +6,7 @@ Blocks follow the attribute order, so a value's position in the feature
 vector is its block offset plus its label index.  Null sets no position.
 
 Vocabularies are tables, fitted by one aggregation over the catalogue; a
-row's positions come from broadcast hash joins against them.
+row's positions come from one join against them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.operators.seeds import attribute_values
-from cairn.operators.sizing import broadcast_if_small
 from cairn.schema import CATEGORICAL
 
 
@@ -52,25 +51,9 @@ def block_table(vocab: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataFram
     return t.orderBy("block").select("attribute", "labels", "offset", "width", "vector_size")
 
 
-def with_positions(df: DataFrame, vocab: DataFrame, cols: Sequence[str] = CATEGORICAL,
-                   prefix: str = "_pos_") -> DataFrame:
-    """Add ``_pos_<c>``: the vector position of each attribute value, or null.
-
-    One broadcast hash join per attribute, all in the same stage; the
-    vocabulary is bounded by the distinct values and is size-checked.
-    """
-    small = broadcast_if_small(vocab.select("attribute", "value", "position"))
-    out = df
-    for c in cols:
-        part = small.filter(F.col("attribute") == c).select(
-            F.col("value").alias(f"_v_{c}"), F.col("position").alias(f"{prefix}{c}"))
-        out = out.join(part, out[c] == part[f"_v_{c}"], "left").drop(f"_v_{c}")
-    return out
-
-
 def positions_long(df: DataFrame, vocab: DataFrame, keep: Sequence[str],
                    cols: Sequence[str] = CATEGORICAL) -> DataFrame:
     """(keep..., attribute, position): a row's set one-hot positions."""
     long = attribute_values(df, cols, keep=keep)
-    small = broadcast_if_small(vocab.select("attribute", "value", "position"))
+    small = vocab.select("attribute", "value", "position")
     return long.join(small, ["attribute", "value"]).select(*keep, "attribute", "position")

@@ -48,23 +48,13 @@ def similarity_floor(df: DataFrame, k: int) -> DataFrame:
                                F.min("similarity")).alias("_floor"))
 
 
-# Rows the single final merge of a top-k may receive before the score floor
-# is applied first (tasks x k).
-MAX_MERGE_ROWS = 2_000_000
-
-
-def top_by_similarity(df: DataFrame, k: int = 1000,
-                      max_merge_rows: int = MAX_MERGE_ROWS) -> DataFrame:
+def top_by_similarity(df: DataFrame, k: int = 1000) -> DataFrame:
     """The k highest scores, ties on feature_id.
 
-    A top-k keeps k rows per task and merges them in one task.  When tasks
-    times k would exceed ``max_merge_rows``, rows below the k-th score (which
-    can never qualify) are dropped in the scan first, using the score
-    histogram; the merge then sees about k rows plus ties at the floor.  The
-    extra histogram pass is skipped for inputs small enough to merge.
+    A top-k keeps k rows per task and merges them in one task, which would be too
+    much for a scan of many tasks.  So rows below the k-th score are dropped in
+    the scan first.  That score comes from a pass over the scored columns alone.
     """
-    if df.rdd.getNumPartitions() * k <= max_merge_rows:
-        return df.orderBy(F.col("similarity").desc(), tie()).limit(k)
     floor = F.broadcast(similarity_floor(df, k))
     kept = df.crossJoin(floor).filter(F.col("similarity") >= F.col("_floor")).drop("_floor")
     return kept.orderBy(F.col("similarity").desc(), tie()).limit(k)

@@ -1,33 +1,17 @@
-"""Size checks that guard broadcast joins."""
+"""Spreading row-heavy work over a cluster."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows above which a dimension table is joined by shuffle, not broadcast.
-# The tables checked here are narrow (tens to a few hundred bytes a row), so
-# this keeps a broadcast in the tens of megabytes.
-DEFAULT_BROADCAST_ROWS = 500_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast-hint ``df`` only after counting it.
-
-    The count is one small job over a table that is already aggregated or
-    deduplicated; beyond ``max_rows`` the table is returned unhinted and Spark
-    plans a shuffle join (with adaptive skew handling) instead.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def spread(df: DataFrame, factor: int = 2) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy row work.
+    """Deal the rows out evenly before CPU-heavy row work.
 
-    A large table arrives in many file splits and is left untouched.  A
-    table read as fewer splits than ``factor`` times the default
-    parallelism (one Parquet row group reads as one task) is round-robin
-    repartitioned, so per-row geometry or pair scoring uses every core.
+    One Parquet row group reads as one task, and files differ in size. Decoding a
+    geometry takes far longer than moving its text once, so the rows are always moved:
+    to ``spark.sql.shuffle.partitions`` tasks, or ``factor`` for each core if that is more.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism * factor
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    spark = df.sparkSession
+    return df.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                              spark.sparkContext.defaultParallelism * factor))

@@ -72,7 +72,7 @@ def test_score_floor_path_gives_same_first_cut(spark, sf001):
     from cairn.operators import funnel
     scored, _ = R.scored_candidates(spark.read.parquet(f"{sf001}/trail_features.parquet"),
                                     ["Bristlecone Divide Trail", "Granite Ridge Trail"])
-    plain = funnel.top_by_similarity(scored, 1000)
-    floored = funnel.top_by_similarity(scored, 1000, max_merge_rows=0)
+    plain = scored.orderBy(F.col("similarity").desc(), F.col("feature_id").asc_nulls_last()).limit(1000)
+    floored = funnel.top_by_similarity(scored, 1000)
     cols = ["feature_id", "similarity"]
     assert as_multiset(rows_of(plain, cols)) == as_multiset(rows_of(floored, cols))
