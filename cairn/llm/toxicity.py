@@ -22,8 +22,12 @@ from cairn.session import read_table
 TRAINING_DOCUMENTS = 4000
 #: Longer texts are left out of the fitting sample, never of the scoring.
 LONGEST_TRAINING_BYTES = 200_000
-#: Words in fewer of the sample's documents, as a share of the smaller class, have no weight.
-LEAST_SHARE = 0.04
+#: A word gets a weight if it stands in so many of the sample's documents, at any sample size,
+LEAST_DOCUMENTS = 3
+#: and if its likelihood ratio shows that it separates the classes (chance gives one word in 100 this much).
+LEAST_EVIDENCE = 6.63
+#: The words that separate the classes best; bounds what the driver gets.
+MOST_WORDS = 50_000
 #: Besides a word itself, its first bytes count, so that all its inflections do.
 STEMS = (4, 5, 6)
 ROWS_AT_ONCE = 2048
@@ -118,11 +122,23 @@ def fit(words: np.ndarray, at: np.ndarray, sentence: np.ndarray, sizes: np.ndarr
     return Model(float(state[-1]), words, state[:-1])
 
 
+def evidence(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
+    """Likelihood ratio (G) of a word in so many toxic and clean documents; 0 if it says nothing."""
+    def part(seen: Column, of: int, word: Column) -> Column:
+        expected = word * of / max(all_toxic + all_clean, 1)
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+
+    having, lacking = toxic + clean, all_toxic + all_clean - toxic - clean
+    return 2 * (part(toxic, all_toxic, having) + part(clean, all_clean, having)
+                + part(all_toxic - toxic, all_toxic, lacking) + part(all_clean - clean, all_clean, lacking))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
     """Fit on at most 4,000 labelled documents of each class, as ``labels.toxic`` marks them.
 
-    The driver gets the words that enough of the sample's documents share, and where these
-    stand. Without labels every text scores a half or more.
+    The driver gets the words that separate the classes best, and where these stand. How
+    rare a word may be doesn't depend on the sample's size, so that the toxic words of less
+    common languages count too. Without labels every text scores a half or more.
     """
     sample = saved(training_rows(docs, labels, "toxic", usable, TRAINING_DOCUMENTS).where(
         F.octet_length("text") <= LONGEST_TRAINING_BYTES), "toxicity-sample")
@@ -131,13 +147,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
         for batch in batches:
             s = read_sentences(batch["text"])
             ends = np.searchsorted(s.sentence, s.first)
-            words, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *(
-                np.unique(s.hashes[a:b]) for a, b in zip(ends[:-1], ends[1:]))]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    smaller = min((r["count"] for r in sample.groupBy("label").count().collect()), default=0)
-    shared = (sample.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-              .where(F.col("n") >= max(3, LEAST_SHARE * smaller)).select("word").toArrow())
+            used = [np.unique(s.hashes[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            words, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *used]), return_inverse=True)
+            toxic = np.repeat(batch["label"].to_numpy() == 1, [len(u) for u in used])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words.view(np.int64)), *(pa.array(np.bincount(at[which], minlength=len(words)))
+                                                   for which in (toxic, ~toxic))], ["word", "toxic", "clean"])
+
+    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    shared = (sample.mapInArrow(count, "word long, toxic long, clean long").groupBy("word")
+              .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+              .where(F.col("toxic") + F.col("clean") >= LEAST_DOCUMENTS)
+              .withColumn("evidence", evidence(F.col("toxic"), F.col("clean"), sizes.get(1, 0), sizes.get(0, 0)))
+              .where(F.col("evidence") >= LEAST_EVIDENCE)
+              .orderBy(F.desc("evidence"), "word").limit(MOST_WORDS).select("word").toArrow())
     words = np.sort(shared["word"].to_numpy().view(np.uint64))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -252,6 +252,38 @@ def test_held_out_accuracy(spark, data_root, job, label, least):
     assert sum(r["predicted"] == labels[r["doc_id"]] for r in rows) / len(rows) >= least
 
 
+def test_toxic_words_of_a_rare_language_count(spark):
+    """Made-up texts: 6 of 300 toxic documents are in a second language with its own toxic word."""
+    rng = random.Random(4)
+    plain = {"a": [f"plain{i}" for i in range(50)], "b": [f"otro{i}" for i in range(50)]}
+    rows = []
+    for i in range(1240):
+        lang = "b" if i < 12 or i >= 1200 else "a"
+        toxic = i % 2 if i < 600 else 0
+        words = rng.choices(plain[lang], k=30) + [{"a": "grubble", "b": "zorvik"}[lang]] * toxic
+        rows.append((i, " ".join(words), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs, toxicity.F.lit(True))
+    fresh = spark.createDataFrame([(0, "otro1 otro2 zorvik otro3"), (1, "otro1 otro2 otro4 otro3"),
+                                   (2, "plain1 grubble plain2")], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.find_toxicity(fresh, model).collect()}
+    assert scores[0] >= 0.5 and scores[2] >= 0.5 and scores[1] < 0.5
+
+
+def test_held_out_recall_of_toxic_documents_per_language(spark, data_root):
+    root = f"{data_root}/sf0.1"
+    toxic = spark.read.parquet(f"{root}/labels.parquet").where("toxic = 1").select("doc_id")
+    langs = spark.read.parquet(f"{root}/documents.parquet").join(toxic, "doc_id").select("doc_id", "lang")
+    lang = {r["doc_id"]: r["lang"] for r in langs.collect()}
+    found, known = Counter(), Counter()
+    for r in toxicity.score_toxicity(spark, root).where("held_out").collect():
+        if r["doc_id"] in lang:
+            known[lang[r["doc_id"]]] += 1
+            found[lang[r["doc_id"]]] += r["predicted"]
+    assert sum(found.values()) >= 0.85 * sum(known.values())
+    assert all(found[x] >= 0.6 * known[x] for x in known), (found, known)
+
+
 def test_classifiers_score_odd_rows(spark, odd, empty):
     labels = spark.createDataFrame([(0, 1, 0), (4, 0, 1), (8, 1, 1)], "doc_id long, quality int, toxic int")
     usable = quality_model.F.lit(True)
