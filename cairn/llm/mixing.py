@@ -5,6 +5,8 @@ block may go out from slot ``floor(k P / a)`` on and must go out by slot
 ``ceil((k + 1) P / a)``. Serving the released block with the earliest deadline keeps
 every source less than one block from its target at every moment. The schedule repeats
 after ``P`` slots, so one period, a few thousand numbers, orders a corpus of any size.
+Sources with a weight of less than one part share the slots of a pool. Each of them runs
+through these at its own pace, so it goes out as often as its weight says, however small.
 All work is done by DataFrame functions.
 """
 
@@ -19,7 +21,10 @@ from cairn.session import read_table
 BLOCK_BYTES = 1 << 16
 PARTS = 1000
 SMOOTHING = 0.8
-MOST_SOURCES = 10_000
+#: Given weights with a greater sum are scaled to ``PARTS``.
+MOST_PARTS = 10_000
+#: Every other entry is the key of a source, which starts with an s or is null.
+POOL = "pool"
 
 
 def schedule(parts: Column, period: Column) -> Column:
@@ -40,18 +45,23 @@ def schedule(parts: Column, period: Column) -> Column:
 
 
 def source_parts(sizes: DataFrame, weights: dict[str, int] | None) -> DataFrame:
-    """Add each source's ``parts``, whole numbers that stand to each other as the target weights.
+    """Add each source's ``parts`` of a period, fractions included, by its target weight.
 
     Without ``weights``, a source's weight is its size to the power 0.8, which lifts
-    small sources a little. Sources that ``weights`` leaves out get one part.
+    small sources a little. Sources that ``weights`` leaves out have the weight 1.
     """
-    if weights is not None:
+    if weights is None:
+        weight = F.pow(F.greatest("total", F.lit(1)), F.lit(SMOOTHING))
+    else:
         given = [x for name, n in weights.items() for x in (F.lit(f"s{name}"), F.lit(int(n)))]
         known = F.create_map(*given)[F.col("key")] if given else F.lit(None)
-        return sizes.withColumn("parts", F.greatest(F.coalesce(known, F.lit(1)), F.lit(1)).cast("long"))
-    weight = F.pow(F.greatest("total", F.lit(1)), F.lit(SMOOTHING))
-    share = weight / F.sum(weight).over(Window.partitionBy())
-    return sizes.withColumn("parts", F.greatest(F.round(share * PARTS), F.lit(1)).cast("long"))
+        weight = F.greatest(F.coalesce(known, F.lit(1)), F.lit(1))
+    # decimals add up to the same sum in any order
+    weighed = sizes.withColumn("weight", weight.cast("decimal(28,6)"))
+    whole = F.col("whole").cast("double")
+    scale = F.lit(PARTS) / whole if weights is None else F.when(whole > MOST_PARTS, PARTS / whole).otherwise(1.0)
+    return (weighed.crossJoin(F.broadcast(weighed.agg(F.sum("weight").alias("whole"))))
+            .withColumn("parts", F.col("weight").cast("double") * scale).drop("weight", "whole"))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, int] | None = None,
@@ -64,7 +74,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, int] | None = None,
     Returns ``doc_id``, ``source``, ``text_hash``, ``epoch``, ``slot`` and ``start``;
     the order is by ``slot``, then ``start``, the bytes of the source that lie before.
     Repeated rows share one row here. A document belongs to the block in which it
-    starts, so a source is off its target by less than a block and a document.
+    starts, so a source is off its target by less than a block and a document. Slots of
+    the pool can hold less than a block, or nothing.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = saved(docs.select(
@@ -72,35 +83,52 @@ def mix_sources(docs: DataFrame, weights: dict[str, int] | None = None,
         F.coalesce(F.concat(F.lit("s"), "source"), F.lit("null")).alias("key"),
         F.xxhash64(text).alias("text_hash"), F.octet_length(text).cast("long").alias("bytes"))
         .groupBy("key", "doc_id", "source", "text_hash").agg(F.sum("bytes").alias("bytes")), "mix-rows")
-    sizes = saved(rows.groupBy("key").agg(F.sum("bytes").alias("total")), "mix-sources")
-    if sizes.count() > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources; group the small ones first")
-
-    one = (source_parts(sizes, weights)
-           .agg(F.sort_array(F.collect_list(F.struct("key", "parts", "total"))).alias("sources"),
+    sizes = rows.groupBy("key").agg(F.sum("bytes").alias("total"))
+    sources = saved(source_parts(saved(sizes, "mix-sizes"), weights).withColumn(
+        "entry", F.when(F.col("parts") >= 1, F.col("key")).otherwise(POOL)), "mix-sources")
+
+    # at most as many entries as a period has parts, and the pool
+    one = (sources.groupBy("entry").agg(F.sum("parts").alias("exact"))
+           .withColumn("parts", F.greatest(F.when(F.col("entry") == POOL, F.ceil("exact")).otherwise(
+               F.round("exact")), F.lit(1)).cast("long"))
+           .agg(F.sort_array(F.collect_list(F.struct("entry", "parts"))).alias("entries"),
                 F.sum("parts").alias("period"))
            .where("period > 0")
-           .withColumn("order", schedule(F.col("sources.parts"), F.col("period"))))
-    plan = one.select("order", "period", F.posexplode("sources").alias("i", "s")).select(
-        "s.key", "s.parts", "period",
-        F.greatest(F.ceil(F.col("s.total") / block_bytes), F.lit(1)).cast("long").alias("blocks"),
+           .withColumn("order", schedule(F.col("entries.parts"), F.col("period"))))
+    entries = saved(one.select("order", "period", F.posexplode("entries").alias("i", "s")).select(
+        "s.entry", F.col("s.parts").alias("served"), "period",
         F.filter(F.transform("order", lambda x, t: F.when(x == F.col("i"), t)),
-                 lambda t: t.isNotNull()).alias("slots"))
-
-    def slot_of(block: Column) -> Column:
-        return (F.floor(block / F.col("parts")) * F.col("period")
-                + F.get("slots", (block % F.col("parts")).cast("int"))).cast("long")
-
-    plan = saved(plan.withColumn("end", F.max(slot_of(F.col("blocks") - 1)).over(Window.partitionBy()) + 1),
-                 "mix-plan")
-    # a row for each source and a number for each slot of a period: a few hundred KB at most
+                 lambda t: t.isNotNull()).alias("slots")), "mix-entries")
+
+    def slot_of(byte: Column) -> Column:
+        """The slot that serves this byte of a source, counted over all its passes."""
+        block = F.floor(byte / F.col("pace"))
+        return (F.floor(block / F.col("served")) * F.col("period")
+                + F.get("slots", (block % F.col("served")).cast("int"))).cast("long")
+
+    # a source has ``pace`` bytes in each slot of its entry and starts again after ``span``
+    pooled = F.col("entry") == POOL
+    total = F.greatest("total", F.lit(1)).cast("long")
+    paced = sources.join(F.broadcast(entries.select("entry", "served")), "entry").select(
+        "key", "entry",
+        F.when(pooled, block_bytes * F.col("parts") / F.col("served")).otherwise(block_bytes).alias("pace"),
+        F.when(pooled, total).otherwise(F.ceil(total / block_bytes) * block_bytes).cast("long").alias("span"),
+        # pooled sources begin at different places, or all their first documents would go out at once
+        F.when(pooled, F.floor(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) / (1 << 20) * total))
+        .cast("long").alias("ahead"))
+    paced = saved(paced, "mix-paces")
+    end = paced.join(F.broadcast(entries), "entry").agg((F.max(slot_of(F.col("span") - 1)) + 1).alias("end"))
+    plan = saved(entries.crossJoin(F.broadcast(end)), "mix-plan")
+
+    byte = F.when(F.col("ahead").isNull(), F.least("start", F.col("span") - 1)).otherwise(
+        (F.col("start") + F.col("ahead")) % F.col("span"))
+    # the plan has a row for each entry and a number for each slot of a period: a few hundred KB at most
     placed = (running_total(rows, "key", ["doc_id", "text_hash"], "bytes", "start")
-              .join(F.broadcast(plan), "key")
-              .withColumn("block", F.least(F.floor(F.col("start") / block_bytes), F.col("blocks") - 1)))
-    rounds = F.ceil(F.col("end") / F.col("period")) * F.col("parts")
-    epochs = F.floor((rounds - 1 - F.col("block")) / F.col("blocks"))
+              .join(paced, "key").join(F.broadcast(plan), "entry").withColumn("byte", byte))
+    reach = F.ceil(F.col("end") / F.col("period")) * F.col("served") * F.col("pace")
+    epochs = F.greatest(F.floor((reach - F.col("byte")) / F.col("span")), F.lit(0))
     return (placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs.cast("int"))))
-            .withColumn("slot", slot_of(F.col("block") + F.col("epoch") * F.col("blocks")))
+            .withColumn("slot", slot_of(F.col("byte") + F.col("epoch") * F.col("span")))
             .where(F.col("slot") < F.col("end"))
             .select("doc_id", "source", "text_hash", "epoch", "slot", "start"))
 

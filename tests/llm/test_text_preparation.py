@@ -138,6 +138,22 @@ def test_sources_stay_within_a_block_of_their_weights(spark):
         assert all(abs(served[s] - done * w / 9) < 1 for s, w in weights.items())
 
 
+def test_a_tiny_source_goes_out_as_often_as_its_weight_says(spark):
+    rows = spark.range(20001).selectExpr("id AS doc_id", "repeat('x', 10) AS text",
+                                         "if(id = 20000, 'tiny', 'large') AS source")
+    served = Counter(r["source"] for r in mixing.mix_sources(rows, block_bytes=10).collect())
+    assert served["large"] >= 20000
+    assert abs(served["tiny"] - 20000 ** 0.2) <= 1
+
+
+def test_any_number_of_sources_is_mixed(spark):
+    rows = spark.range(12000).selectExpr("id AS doc_id", "repeat('x', 10) AS text", "string(id) AS source")
+    for weights in (None, {"5": 3}):
+        mixed = mixing.mix_sources(rows, weights, block_bytes=100).collect()
+        assert {r["doc_id"] for r in mixed} == set(range(12000))
+        assert len(mixed) < 2 * 12000
+
+
 def test_odd_rows_are_mixed_too(odd, empty):
     assert {r["doc_id"] for r in mixing.mix_sources(odd).collect()} == {None, *range(len(ODD_TEXTS))}
     assert mixing.mix_sources(empty).collect() == []
