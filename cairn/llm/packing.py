@@ -186,12 +186,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 def sequences(packed: DataFrame) -> DataFrame:
     """The packed sequences: ``sequence_id``, ``ids`` (unsigned 32-bit) and their ``doc_ids``.
 
+    ``pieces`` and ``offsets`` tell which piece of each document it is and where it begins.
     Needs pieces that kept their ids. A sequence holds at most ``capacity`` ids.
     """
-    inside = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    inside = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
     return packed.groupBy("sequence_id").agg(inside.alias("_pieces")).select(
         "sequence_id", F.aggregate("_pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
-        F.col("_pieces.doc_id").alias("doc_ids"))
+        F.col("_pieces.doc_id").alias("doc_ids"), F.col("_pieces.piece").alias("pieces"),
+        F.col("_pieces.offset").alias("offsets"))
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cairn.llm.labelled import fold
 from cairn.llm.mixing import mix_sources
 from cairn.llm.overlap_join import similar_documents
-from cairn.llm.packing import pack_pieces, tokenized_pieces
+from cairn.llm.packing import pack_pieces, sequences, tokenized_pieces
 from cairn.llm.personal_data import masked
 from cairn.llm.quality_model import fit_quality, quality_score
 from cairn.llm.storage import saved
@@ -59,8 +59,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenize and pack; one row for each piece, with its sequence and place there."""
-    return pack_pieces(saved(tokenized_pieces(docs, default_tokenizer()), "pieces")).drop("ids")
+    """Tokenize and pack; one row for each sequence, with its token ids and the documents there."""
+    return sequences(pack_pieces(saved(tokenized_pieces(docs, default_tokenizer(), keep_ids=True), "pieces")))
 
 
 STAGES = [

@@ -320,4 +320,11 @@ def test_pipeline_stages_on_odd_rows(spark, odd, tmp_path):
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, odd, str(tmp_path)).columns == odd.columns
-    assert corpus_pipeline.STAGES[-1][1](spark, odd, str(tmp_path)).count() >= odd.count()
+    packed = corpus_pipeline.STAGES[-1][1](spark, odd, str(tmp_path)).collect()
+    assert sum(len(r["doc_ids"]) for r in packed) >= odd.count()
+    got = Counter()
+    for r in packed:
+        ids = np.frombuffer(r["ids"], "<u4").tolist()
+        assert len(ids) <= packing.SEQUENCE_TOKENS
+        got.update(ids)
+    assert got == Counter(i for r in odd.collect() for i in token_ids(r["text"]))
