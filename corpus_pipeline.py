@@ -31,12 +31,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document, the one with the least id, of each group of near-copies.
 
-    Rows without an id stay. Of rows that share an id, one stays.
+    Rows without an id stay. Rows that share an id but not the text are documents of their
+    own; of rows that agree in both, one stays.
     """
-    others = (similar_documents(docs).where("doc_id != component_id")
-              .select(F.col("doc_id").alias("copy_id")).distinct())
-    kept = docs.join(others, F.col("doc_id") == F.col("copy_id"), "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionAll(kept.where("doc_id is null"))
+    key = F.xxhash64("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")))
+    named = docs.where("doc_id is not null").withColumn("_key", key)
+    groups = similar_documents(named.select(F.col("_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_key"), "component_id")
+    first = (groups.join(named.select("_key", F.col("doc_id").alias("id")).distinct(), "_key")
+             .groupBy("component_id").agg(F.min(F.struct("id", "_key")).alias("first"))
+             .select(F.col("first._key").alias("_key")))
+    kept = named.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    return kept.unionAll(docs.where("doc_id is null"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -314,6 +314,16 @@ def test_classifiers_score_odd_rows(spark, odd, empty):
     assert toxicity.find_toxicity(empty, model).collect() == []
 
 
+def test_near_copies_are_dropped_by_id_and_text(spark):
+    import corpus_pipeline
+    copied, clean = "one two three four five six seven", "red green blue white black brown pink"
+    rows = [(1, copied), (2, copied), (2, clean), (3, "other words stand here in this text"),
+            (3, "other words stand here in this text"), (None, copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert Counter(kept) == Counter([rows[0], rows[2], rows[3], rows[5]])
+
+
 def test_pipeline_stages_on_odd_rows(spark, odd, tmp_path):
     import corpus_pipeline
     labels = spark.createDataFrame([(0, 1, 0), (4, 1, 0), (8, 0, 0)], "doc_id long, quality int, toxic int")
