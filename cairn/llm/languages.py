@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cairn.llm.labelled import fold
-from cairn.llm.words import LOWER, Words, split_words, text_bytes
+from cairn.llm.words import LOWER, Words, row_slices, split_words, text_bytes
 from cairn.session import read_table
 
 #: Where the scripts begin in Unicode; each ends where the next begins. Marks are "common".
@@ -47,7 +47,6 @@ IMPOSSIBLE = -1000.0
 LONGEST_WORD = 1 << 12
 #: Words labelled side by side, each run on its own, before the runs are joined.
 RUN = 128
-BYTES_AT_ONCE = 1 << 22
 PART_BYTES = 1 << 20
 UNKNOWN = "und"
 
@@ -131,13 +130,12 @@ def word_scripts(data: np.ndarray, words: Words) -> np.ndarray:
 
 def slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, Words]]:
     """A few megabytes of texts at a time: first row, bytes, offsets, bytes as read, and words."""
-    row, ends = 0, text_bytes(column)[1]
-    while row < len(column):
-        upto = max(int(np.searchsorted(ends, ends[row] + BYTES_AT_ONCE, side="right")) - 1, row + 1)
-        data, offsets = text_bytes(column.slice(row, upto - row))
+    row = 0
+    for texts in row_slices(column):
+        data, offsets = text_bytes(texts)
         read = readable(data)
         yield row, data, offsets, read, letter_words(read, offsets)
-        row = upto
+        row += len(texts)
 
 
 def in_parts(words: Words) -> Iterator[tuple[slice, Words]]:

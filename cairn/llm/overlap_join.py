@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cairn.llm.storage import saved
-from cairn.llm.words import LOWER, hash_words, mix, shingles, split_words, text_bytes
+from cairn.llm.words import LOWER, hash_words, mix, row_slices, shingles, split_words, text_bytes
 from cairn.operators.graph import components
 from cairn.session import read_table
 
@@ -57,8 +57,8 @@ def needed(total: np.ndarray) -> np.ndarray:
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as ascending 64-bit hashes."""
-    for low in range(0, len(column), ROWS_AT_ONCE):
-        data, offsets = text_bytes(column.slice(low, ROWS_AT_ONCE))
+    for texts in row_slices(column):
+        data, offsets = text_bytes(texts)
         data = LOWER[data]
         words = split_words(data, offsets)
         found, bounds = shingles(hash_words(data, words), words.first, SHINGLE_WORDS)

@@ -20,11 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from cairn.session import read_table
 
 #: Kinds in the order in which spans with the same start are listed. The first four
-#: are the base kinds; web addresses and announced accounts come on top.
-KINDS = ("email", "ip", "card", "phone", "url", "account")
+#: are the base kinds; web addresses, announced accounts and secrets come on top.
+KINDS = ("email", "ip", "card", "phone", "url", "account", "secret")
 BASE_KINDS = KINDS[:4]
 CUES = ("account", "acct", "iban", "passport", "ssn", "user id", "customer id", "employee id")
 
+#: Words that name a secret, where a value is assigned to them.
+SECRET_CUES = ("token", "secret", "password", "passwd", "api key", "api_key", "apikey", "access key",
+               "access_key", "private key", "private_key")
+
 LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
@@ -35,6 +39,8 @@ URL = re.compile(r"://[^\s<>\"'\\^`{|}]+")
 URL_TAIL = ".,;:!?)]"
 ACCOUNT = re.compile(r"(?:[ ]?(?:no\.?|number|#))?[ ]?[:=#]?[ ]?([A-Z]{0,4}[0-9][A-Z0-9-]{3,33})(?![A-Za-z0-9])")
 
+SECRET = re.compile(r"""["']?[ ]{0,3}(?::=|=>|[:=])[ ]{0,3}["']?([^\s"',;<>]{8,})""")
+
 
 class Span(NamedTuple):
     """Code points ``start`` to ``end`` (exclusive); ``kind`` is a place in KINDS."""
@@ -58,6 +64,9 @@ def anchors():
     for cue in CUES:
         for form in (cue, cue.capitalize(), cue.upper()):
             automaton.add_word(form, "cue")
+    for cue in SECRET_CUES:
+        for form in (cue, cue.capitalize(), cue.upper()):
+            automaton.add_word(form, "secret")
     for anchor, kind in (("@", "at"), ("+", "plus"), ("://", "scheme")):
         automaton.add_word(anchor, kind)
     automaton.make_automaton()
@@ -80,7 +89,7 @@ def find_spans(text: str) -> list[Span]:
     fails its check is dropped, and the search goes on behind it.
     """
     spans = []
-    email_from = ip_from = card_from = url_from = 0
+    email_from = ip_from = card_from = url_from = secret_from = 0
     for last, anchor in anchors().iter(text):
         if anchor == "digit":
             if last >= card_from:
@@ -93,7 +102,9 @@ def find_spans(text: str) -> list[Span]:
             if last >= ip_from:
                 if found := IP.match(text, last):
                     ip_from = found.end()
-                    if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found[0].split(".")):
+                    if all(
+                            len(part) <= 3 and int(part or 0) <= 255
+                            for part in (p.lstrip("0") for p in found[0].split("."))):
                         spans.append(Span(last, 1, ip_from))
                 else:
                     ip_from = DIGITS.match(text, last).end()
@@ -117,6 +128,10 @@ def find_spans(text: str) -> list[Span]:
                 url_from = at + len(found[0].rstrip(URL_TAIL))
                 if url_from > at + 3:
                     spans.append(Span(start, 4, url_from))
+        elif anchor == "secret":
+            if last >= secret_from and (found := SECRET.match(text, last + 1)):
+                secret_from = found.end(1)
+                spans.append(Span(found.start(1), 6, secret_from))
         elif found := ACCOUNT.match(text, last + 1):
             spans.append(Span(found.start(1), 5, found.end(1)))
     return sorted(spans)

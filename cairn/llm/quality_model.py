@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cairn.llm.labelled import fold, training_rows
-from cairn.llm.words import hash_words, split_words, text_bytes
+from cairn.llm.words import hash_words, row_slices, split_words, text_bytes
 from cairn.session import read_table
 
 WORD_FEATURES = 4096
@@ -118,25 +118,24 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column) -> Machine:
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, len(batch), ROWS_AT_ONCE):
-                rows = batch.slice(low, ROWS_AT_ONCE)
-                x = [r.tobytes() for r in features(rows["text"]).astype(np.float16)]
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), rows["label"]], ["x", "label"])
+            row = 0
+            for texts in row_slices(batch["text"], ROWS_AT_ONCE):
+                x = [r.tobytes() for r in features(texts).astype(np.float16)]
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), batch["label"].slice(row, len(x))], ["x", "label"])
+                row += len(x)
 
     found = (training_rows(docs, labels, "quality", usable, TRAINING_DOCUMENTS)
              .mapInArrow(extract, "x binary, label int").toArrow())
-    x = np.frombuffer(b"".join(v.as_py() for v in found["x"]), np.float16).reshape(-1, FEATURES)
-    y = found["label"].to_numpy()
-    order = np.lexsort((x[:, WORD_FEATURES:].sum(1), x[:, 0], x[:, 1], y))  # whatever order the tasks ended in
-    return fit(x[order], y[order].astype(np.float64))
+    rows = sorted(zip(found["label"].to_pylist(), found["x"].to_pylist()))  # whatever order the tasks ended in
+    x = np.frombuffer(b"".join(x for _, x in rows), np.float16).reshape(-1, FEATURES)
+    return fit(x, np.array([label for label, _ in rows], np.float64))
 
 
 def quality_score(text: Column, machine: Machine) -> Column:
     """Probability that a text is good, 0 to 1; null and empty texts are scored alike."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [machine.raw(features(texts.slice(low, ROWS_AT_ONCE)))
-                 for low in range(0, len(texts), ROWS_AT_ONCE)]
+        parts = [machine.raw(features(some)) for some in row_slices(texts, ROWS_AT_ONCE)]
         return pa.array(sigmoid(np.concatenate(parts).astype(np.float64)) if parts else [], pa.float64())
 
     return score(text.cast("string"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from codecs import charmap_decode
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 from itertools import chain
 
@@ -29,13 +29,14 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def cut_pieces(data: np.ndarray, offsets: np.ndarray, special: Sequence[bytes] = ()) -> np.ndarray:
     """Starts of the pieces that the tokenizer encodes independently.
 
     Its tokens are runs of letters, digits or marks with at most one space in front,
     or white space. So a text may be cut before a space that follows a visible
     character, before a mark that follows a letter, and before a letter that
-    follows a single newline. After characters that may be Unicode white space nothing is cut.
+    follows a single newline. After characters that may be Unicode white space nothing is
+    cut. Each ``special`` token is a piece of its own.
     """
     cut = np.zeros(len(data), bool)
     before, here = data[:-1], data[1:]
@@ -48,9 +49,24 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cut[1:] |= IS_MARK[here] & IS_LETTER[before]
     cut[2:] |= IS_LETTER[data[2:]] & (data[1:-1] == 0x0A) & ~IS_BLANK[data[:-2]] & (data[:-2] < 0x80)
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
+    keep_whole(cut, data, offsets, special)
     return np.flatnonzero(cut)
 
 
+def keep_whole(cut: np.ndarray, data: np.ndarray, offsets: np.ndarray, tokens: Sequence[bytes]) -> None:
+    """Cut before and after each of the given tokens, but not inside."""
+    text = data.tobytes()
+    for token in tokens:
+        start = text.find(token)
+        while start >= 0:
+            end = start + len(token)
+            if np.searchsorted(offsets, start, side="right") == np.searchsorted(offsets, end):  # within one text
+                cut[start + 1:end] = False
+                cut[start] = True
+                cut[end:end + 1] = True
+            start = text.find(token, end)
+
+
 def gather(starts: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> np.ndarray:
     """``values[start:start + length]`` of every pair, end to end."""
     ends = np.cumsum(lengths)
@@ -72,7 +88,7 @@ def byte_characters() -> str:
 class PieceEncoder:
     """A tokenizer that remembers the ids of the pieces it has met.
 
-    Special tokens in a text are plain text. A piece that is one word goes straight to
+    A piece that is one word goes straight to
     the tokenizer's model; any other goes through its splitting pattern too.
     """
 
@@ -81,7 +97,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.characters = byte_characters()
         self.forget()
@@ -124,7 +140,7 @@ def encode(column: pa.Array | pa.ChunkedArray, tokenizer_path: str,
     """
     encoder = load_encoder(tokenizer_path)
     data, offsets = text_bytes(column)
-    starts = cut_pieces(data, offsets)
+    starts = cut_pieces(data, offsets, encoder.special)
     bounds = np.append(starts, len(data)).astype(np.int64)
     pieces = pa.LargeStringArray.from_buffers(
         len(starts), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data)))

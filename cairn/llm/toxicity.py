@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cairn.llm.labelled import fold, training_rows
 from cairn.llm.storage import saved
-from cairn.llm.words import LOWER, hash_words, split_words, text_bytes
+from cairn.llm.words import LOWER, hash_words, row_slices, split_words, text_bytes
 from cairn.session import read_table
 
 TRAINING_DOCUMENTS = 4000
@@ -30,7 +30,6 @@ LEAST_EVIDENCE = 6.63
 MOST_WORDS = 50_000
 #: Besides a word itself, its first bytes count, so that all its inflections do.
 STEMS = (4, 5, 6)
-ROWS_AT_ONCE = 2048
 
 #: Every byte as the model reads it: lower case, and marks and digits as spaces.
 READ = LOWER.copy()
@@ -191,17 +190,18 @@ def find_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, len(batch), ROWS_AT_ONCE):
-                rows = batch.slice(low, ROWS_AT_ONCE)
-                data, _ = text_bytes(rows["text"])
-                s = read_sentences(rows["text"])
+            row = 0
+            for texts in row_slices(batch["text"]):
+                ids, row = batch["doc_id"].slice(row, len(texts)), row + len(texts)
+                data, _ = text_bytes(texts)
+                s = read_sentences(texts)
                 p = model.probability(s)
-                found: list[list[str]] = [[] for _ in range(len(rows))]
+                found: list[list[str]] = [[] for _ in range(len(texts))]
                 for i in np.flatnonzero(p >= 0.5):
                     doc = np.searchsorted(s.first, i, side="right") - 1
                     found[doc].append(data[s.cuts[i]:s.cuts[i + 1]].tobytes().decode(errors="replace").strip())
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], pa.array(noisy_or(p, s.first)), pa.array(found, pa.list_(pa.string()))],
+                    [ids, pa.array(noisy_or(p, s.first)), pa.array(found, pa.list_(pa.string()))],
                     ["doc_id", "score", "sentences"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(

@@ -8,6 +8,7 @@ newline, vertical tab, form feed and carriage return.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,16 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
+def row_slices(column: pa.Array, most_rows: int = 1 << 11, most_bytes: int = 1 << 22) -> Iterator[pa.Array]:
+    """The column in slices of so many rows and about so many bytes; a longer text is one by itself."""
+    offsets, row = text_bytes(column)[1], 0
+    while row < len(column):
+        upto = int(np.searchsorted(offsets, offsets[row] + most_bytes, side="right")) - 1
+        upto = min(max(upto, row + 1), row + most_rows, len(column))
+        yield column.slice(row, upto - row)
+        row = upto
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts laid end to end, and the n + 1 offsets of the texts.
 

@@ -18,7 +18,7 @@ from cairn.llm import (mixing, neighbours, overlap_join, packing, personal_data,
 from cairn.llm.tokens import default_tokenizer
 
 ODD_TEXTS = [None, "", " ", "word", "a b c d e f", "a b c d e f", "  two  spaces \t tab\n\nlines ",
-             "<|endoftext|> é 日本語。 x", "again and " * 900, "\x1c    b", "9" * 50 + "@x.y"]
+             "<|endoftext|> é 日本語。 x", "a<|endo", "ftext|> b  <|endoftext|><|endoftext|>\n\nc <|endoftext| >", "again and " * 900, "\x1c    b", "9" * 50 + "@x.y"]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard int, block string"
 
 
@@ -38,7 +38,6 @@ def empty(spark):
 def token_ids(text):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
 
 
@@ -185,6 +184,12 @@ def test_anchors_find_what_patterns_find():
 
 def test_masking_and_added_kinds(odd, empty):
     text = "Mail x@y.example or see https://a.example/b?c. Account no. AB12-3456 ends."
+    # made-up secrets
+    assert personal_data.mask('API_KEY: "k3-99aa77"; token = "24be00ffa1b2c3d4" and a token of it',
+                              personal_data.find_spans('API_KEY: "k3-99aa77"; token = "24be00ffa1b2c3d4" and a token of it')
+                              ) == 'API_KEY: "[SECRET]"; token = "[SECRET]" and a token of it'
+    assert personal_data.find_spans("1.2.3." + "0" * 5000) == [personal_data.Span(0, 1, 5006)]
+    assert personal_data.find_spans("1.2.3." + "9" * 5000) == []
     spans = personal_data.find_spans(text)
     assert personal_data.mask(text, spans) == "Mail [EMAIL] or see [URL]. Account no. [ACCOUNT] ends."
     assert personal_data.find_personal_data(odd).count() == odd.count()
