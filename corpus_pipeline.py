@@ -38,10 +38,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     named = docs.where("doc_id is not null").withColumn("_key", key)
     groups = similar_documents(named.select(F.col("_key").alias("doc_id"), "text")).select(
         F.col("doc_id").alias("_key"), "component_id")
-    first = (groups.join(named.select("_key", F.col("doc_id").alias("id")).distinct(), "_key")
-             .groupBy("component_id").agg(F.min(F.struct("id", "_key")).alias("first"))
-             .select(F.col("first._key").alias("_key")))
-    kept = named.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    rows = named.groupBy("_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
+    first = saved(groups.join(rows, "_key").groupBy("component_id")
+                  .agg(F.min(F.struct("id", "_key", "n")).alias("first")).select("first._key", "first.n"), "kept-keys")
+    # whole texts are only compared where a row is repeated
+    once, repeated = (named.join(first.where(n), "_key", "left_semi") for n in ("n = 1", "n > 1"))
+    kept = once.unionAll(repeated.dropDuplicates(["_key"])).select(*docs.columns)
     return kept.unionAll(docs.where("doc_id is null"))
 
 
@@ -56,11 +58,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
     A document appears once for each time the mix passes over it, at least once.
     """
-    order = mix_sources(docs).withColumnsRenamed({"doc_id": "of_id", "source": "of_source"})
+    order = mix_sources(docs).select(F.struct("*").alias("_mix"))
     text = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    mixed = docs.join(order, F.col("doc_id").eqNullSafe(F.col("of_id"))
-                      & F.col("source").eqNullSafe(F.col("of_source")) & (text == F.col("text_hash")))
-    return (mixed.repartitionByRange("slot", "start").sortWithinPartitions("slot", "start")
+    mixed = docs.join(order, F.col("doc_id").eqNullSafe(F.col("_mix.doc_id"))
+                      & F.col("source").eqNullSafe(F.col("_mix.source")) & (text == F.col("_mix.text_hash")))
+    place = F.col("_mix.slot"), F.col("_mix.start")
+    return (mixed.repartitionByRange(*place).sortWithinPartitions(*place)
             .select(*[mixed[c] for c in docs.columns]))
 
 
