@@ -37,7 +37,7 @@ GRAM = 4
 BUCKETS = 1 << 16
 FEATURES = BUCKETS + len(SCRIPT_NAMES)
 #: Documents learned from, for each language, and the most frequent languages learned.
-TRAINING_DOCUMENTS = 2000
+TRAINING_DOCUMENTS = 1000
 MOST_LANGUAGES = 200
 #: Log-probability that a change of language must gain.
 PENALTY = 12.0
@@ -222,7 +222,7 @@ def best_labels(gains: np.ndarray, first: np.ndarray, prior: np.ndarray, penalty
 
 
 def learn(docs: DataFrame, usable: Column) -> Model:
-    """Learn from ``text`` and ``lang`` of at most 2,000 documents of each language.
+    """Learn from ``text`` and ``lang`` of at most 1,000 documents of each language.
 
     ``usable`` is a condition on ``doc_id``. Which documents are taken depends on a hash of
     their id. Rows without a text or language teach nothing.

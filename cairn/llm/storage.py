@@ -1,25 +1,5 @@
 """Intermediate tables in the folder that the whole cluster shares."""
 
-from __future__ import annotations
+from cairn.session import new_folder, saved
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-from cairn.session import job_dir
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A fresh path below the shared folder; nothing is there yet."""
-    return job_dir(spark, f"{name}-{uuid.uuid4().hex}")
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    Later steps then start from the files, so a lost executor costs no recomputation,
-    and values that depend on how tasks ran stay as they were written.
-    """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["new_folder", "saved"]
