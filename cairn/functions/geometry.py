@@ -116,7 +116,8 @@ def decode(df: DataFrame, col: str = "geometry") -> DataFrame:
     Adds ``geom_status`` ('missing', 'unreadable', 'unsupported',
     'null_ordinate' or 'ok'), ``geometry_type``, ``geom_parts``,
     ``geom_vertices``, ``geom_has_z`` and the ring array ``_rings`` (source
-    coordinates).  Sizes and rings are null unless the status is 'ok'.
+    coordinates).  Sizes and rings are null unless the status is 'ok', and the type
+    is null for text that is missing or unreadable, wrong nesting included.
     """
     v = "_geom_variant"
     out = df.withColumn(v, F.try_parse_json(F.col(col)))
@@ -145,8 +146,7 @@ def decode(df: DataFrame, col: str = "geometry") -> DataFrame:
         F.when(t == "MultiPolygon", F.size(F.array_distinct(
             F.transform(rings, lambda r: r["part"])))).otherwise(F.size(rings)))
     out = (out
-           .withColumn(TYPE, F.when(F.col(STATUS).isin("missing", "unreadable")
-                                    & F.col(v).isNull(), F.lit(None)).otherwise(t))
+           .withColumn(TYPE, F.when(~F.col(STATUS).isin("missing", "unreadable"), t))
            .withColumn(PARTS, F.when(ok, n_top.cast("int")))
            .withColumn(VERTICES, F.when(ok, F.aggregate(
                rings, F.lit(0), lambda acc, r: acc + F.size(r["pts"])).cast("int")))

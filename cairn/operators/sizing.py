@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, factor: int = 2) -> DataFrame:
-    """Deal the rows out evenly before CPU-heavy row work.
+    """Deal the rows of a small input out evenly before CPU-heavy row work.
 
-    One Parquet row group reads as one task, and files differ in size. Decoding a
-    geometry takes far longer than moving its text once, so the rows are always moved:
-    to ``spark.sql.shuffle.partitions`` tasks, or ``factor`` for each core if that is more.
+    One Parquet row group reads as one task, so a table of a few files would keep most cores
+    idle. A table with at least ``factor`` files for each core is read in enough
+    tasks already and isn't moved.
     """
-    spark = df.sparkSession
-    return df.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                              spark.sparkContext.defaultParallelism * factor))
+    tasks = df.sparkSession.sparkContext.defaultParallelism * factor
+    return df if len(df.inputFiles()) >= tasks else df.repartition(tasks)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairn.functions import geometry as G
+from cairn.functions.flat_geometry import with_centroids
 from cairn.plans import geo
 
 UTM = [((500000, 0), (-105.0, 0.0)), ((500000, 4500000), (-105.0, 40.65085652)),
@@ -48,6 +49,7 @@ def test_decode_and_planar_centroid(spark):
     out = {r["id"]: r for r in G.centroid(G.decode(df)).collect()}
     for name, _, status, centre in CASES:
         assert out[name][G.STATUS] == status, name
+        assert (out[name][G.TYPE] is None) == (status in ("missing", "unreadable"))
         if centre:
             assert out[name]["centroid_lon"] == pytest.approx(centre[0], abs=1e-12)
             assert out[name]["centroid_lat"] == pytest.approx(centre[1], abs=1e-12)
@@ -55,6 +57,25 @@ def test_decode_and_planar_centroid(spark):
             assert out[name]["centroid_lon"] is None
 
 
+def test_centroids_in_batches_equal_those_by_row(spark, sf001):
+    made = spark.createDataFrame([(c[0], c[1]) for c in CASES] + [
+        ("empty", '{"type":"MultiLineString","coordinates":[]}'), ("hollow", '{"type":"LineString","coordinates":[]}'),
+        ("reversed", '{"type":"Polygon","coordinates":[[[0,0],[0,400],[400,400],[0,0]],[[1,1],[2,2],[1,2],[1,1]]]}'),
+        ("high", '{"type":"MultiPoint","coordinates":[[0,0,7],[2,4,7],[9,9,7]]}')], "feature_id string, geometry string")
+    rows = made.unionAll(spark.read.parquet(f"{sf001}/trail_features.parquet").select("feature_id", "geometry"))
+    for found in (G.with_lonlat_centroid(rows), G.with_lonlat_centroid(rows.limit(0))):
+        want = sorted(found.select("feature_id", "centroid_lon", "centroid_lat").collect(), key=str)
+        source = rows if want else rows.limit(0)
+        got = sorted(with_centroids(source).select("feature_id", "centroid_lon", "centroid_lat").collect(), key=str)
+        assert len(got) == len(want)
+        where = {}
+        for name, *place in want:
+            where.setdefault(name, []).append(place)
+        for name, lon, lat in got:
+            assert any((lon is None) == (x is None) and (lon is None or abs(lon - x) < 1e-10 and abs(lat - y) < 1e-10)
+                       for x, y in where[name]), name
+
+
 def test_haversine_known(spark):
     rows = [(0.0, 0.0, 0.0, 1.0, 111195.066), (-105.0, 40.0, -106.0, 40.0, 85179.916),
             (-105.084648, 40.575405, -105.0, 40.0, 64383.777),
