@@ -46,6 +46,7 @@ OFTEN_IN_TASK = 3
 MOST_FREQUENT = 100_000
 ROWS_AT_ONCE = 2000
 BUCKET_SHINGLES = 2_000_000
+TOKENS_AT_ONCE = 1 << 19
 
 DOCUMENT = "doc_id long, n_shingles long, class long, point binary, token long, seen long"
 
@@ -57,7 +58,7 @@ def needed(total: np.ndarray) -> np.ndarray:
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as ascending 64-bit hashes."""
-    for texts in row_slices(column):
+    for texts in row_slices(column, most_bytes=1 << 21):
         data, offsets = text_bytes(texts)
         data = LOWER[data]
         words = split_words(data, offsets)
@@ -80,6 +81,18 @@ def point_of(tokens: np.ndarray) -> np.ndarray:
     return np.bincount((tokens & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint8)
 
 
+def frequent_tokens(sets: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Shingles that several of the ascending sets share, and in how many they are.
+
+    One sixteenth of all hashes at a time, so that the sets are never held twice.
+    """
+    bounds = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
+    cuts = [[0, *np.searchsorted(s, bounds), len(s)] for s in sets]
+    for i in range(16 if sets else 0):
+        tokens, count = np.unique(np.concatenate([s[c[i]:c[i + 1]] for s, c in zip(sets, cuts)]), return_counts=True)
+        yield tokens[count >= OFTEN_IN_TASK], count[count >= OFTEN_IN_TASK]
+
+
 def describe(docs: DataFrame) -> DataFrame:
     """A row for each document, and rows with shingles that were frequent in a task."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,12 +111,10 @@ def describe(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
                 pa.array(points, pa.binary()), nothing, nothing], names)
-            tokens, count = np.unique(np.concatenate(fresh or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = count >= OFTEN_IN_TASK
-            nothing, no_point = (pa.nulls(int(often.sum()), kind) for kind in (pa.int64(), pa.binary()))
-            yield pa.RecordBatch.from_arrays([
-                nothing, nothing, nothing, no_point,
-                pa.array(tokens[often].view(np.int64)), pa.array(count[often])], names)
+            for tokens, count in frequent_tokens(fresh):
+                nothing, no_point = (pa.nulls(len(tokens), kind) for kind in (pa.int64(), pa.binary()))
+                yield pa.RecordBatch.from_arrays([
+                    nothing, nothing, nothing, no_point, pa.array(tokens.view(np.int64)), pa.array(count)], names)
 
     return docs.mapInArrow(read, DOCUMENT)
 
@@ -115,8 +126,8 @@ def shared_groups(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFr
     """
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        tokens, owner, waiting = [], [], 0
         for batch in batches:
-            tokens, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for found in shingle_sets(batch["text"]):
                 name = class_of(found)
                 if name == 0 or name in seen:
@@ -129,16 +140,23 @@ def shared_groups(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFr
                     found = np.concatenate([found[~last], found[last]])
                 tokens.append(found[:length])
                 owner.append(np.full(length, name))
-            tokens, owner = np.concatenate(tokens), np.concatenate(owner)
-            bucket = (mix(tokens) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            tokens, owner = tokens[order], owner[order]
-            used, at = np.unique(bucket[order], return_index=True)
-            cuts = [*zip(at, [*at[1:], len(order)])]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(used), pa.array([tokens[a:b].tobytes() for a, b in cuts], pa.binary()),
-                pa.array([owner[a:b].tobytes() for a, b in cuts], pa.binary())],
-                ["bucket", "tokens", "classes"])
+                waiting += length
+                if waiting >= TOKENS_AT_ONCE:
+                    yield by_bucket(np.concatenate(tokens), np.concatenate(owner))
+                    tokens, owner, waiting = [], [], 0
+        if tokens:
+            yield by_bucket(np.concatenate(tokens), np.concatenate(owner))
+
+    def by_bucket(tokens: np.ndarray, owner: np.ndarray) -> pa.RecordBatch:
+        bucket = (mix(tokens) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        tokens, owner = tokens[order], owner[order]
+        used, at = np.unique(bucket[order], return_index=True)
+        cuts = [*zip(at, [*at[1:], len(order)])]
+        return pa.RecordBatch.from_arrays([
+            pa.array(used), pa.array([tokens[a:b].tobytes() for a, b in cuts], pa.binary()),
+            pa.array([owner[a:b].tobytes() for a, b in cuts], pa.binary())],
+            ["bucket", "tokens", "classes"])
 
     def meet(rows: pa.Table) -> pa.Table:
         tokens = np.concatenate([np.frombuffer(t.as_py(), np.uint64) for t in rows["tokens"]])
