@@ -15,7 +15,7 @@ from cairn.llm.words import IS_SPACE, text_bytes
 
 VOCABULARY = "byte_bpe_50k.json"
 BLOCK = 1 << 20
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 BYTES = np.arange(256)
 IS_LETTER = ((BYTES >= 65) & (BYTES <= 90)) | ((BYTES >= 97) & (BYTES <= 122))
@@ -161,8 +161,8 @@ def encode(column: pa.Array | pa.ChunkedArray, tokenizer_path: str,
 
 
 def encode_slices(column: pa.Array, tokenizer_path: str, end_id: int,
-                  most_bytes: int = 1 << 23) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``encode`` for a few megabytes of text at a time, after the row where each slice begins."""
+                  most_bytes: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``encode`` for two megabytes of text at a time, after the row where each slice begins."""
     offsets = text_bytes(column)[1]
     row = 0
     while row < len(column):
