@@ -152,12 +152,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     ``pieces`` must be a written table, because the numbers of its rows depend on how
     the tasks ran. The driver gets one count per length. No pieces, no sequences.
     """
-    counts = (pieces.groupBy("part", "length").count()
-              .withColumn("before", F.coalesce(F.sum("count").over(
-                  Window.partitionBy("length").orderBy("part")
-                  .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    # written, so that Spark knows its size and moves the pieces for it only where it is large
+    counts = saved(pieces.groupBy("part", "length").count()
+                   .withColumn("before", F.coalesce(F.sum("count").over(
+                       Window.partitionBy("length").orderBy("part")
+                       .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))), "piece-counts")
     totals = {r["length"]: r["n"] for r in
-              pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
+              counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     runs, _ = best_fit_decreasing(totals, capacity)
     table = np.array(sorted(runs), np.int64).reshape(-1, len(Run._fields))
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
