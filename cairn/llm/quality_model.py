@@ -8,6 +8,7 @@ the sum of their squares.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -120,14 +121,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column) -> Machine:
         for batch in batches:
             row = 0
             for texts in row_slices(batch["text"], ROWS_AT_ONCE):
-                x = [r.tobytes() for r in features(texts).astype(np.float16)]
+                x = [zlib.compress(r.tobytes(), 1) for r in features(texts).astype(np.float16)]
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), batch["label"].slice(row, len(x))], ["x", "label"])
                 row += len(x)
 
     found = (training_rows(docs, labels, "quality", usable, TRAINING_DOCUMENTS)
              .mapInArrow(extract, "x binary, label int").toArrow())
     rows = sorted(zip(found["label"].to_pylist(), found["x"].to_pylist()))  # whatever order the tasks ended in
-    x = np.frombuffer(b"".join(x for _, x in rows), np.float16).reshape(-1, FEATURES)
+    x = np.empty((len(rows), FEATURES), np.float16)
+    for i, (_, packed) in enumerate(rows):
+        x[i] = np.frombuffer(zlib.decompress(packed), np.float16)
     return fit(x, np.array([label for label, _ in rows], np.float64))
 
 
