@@ -20,8 +20,6 @@ from cairn.llm.words import LOWER, hash_words, row_slices, split_words, text_byt
 from cairn.session import read_table
 
 TRAINING_DOCUMENTS = 4000
-#: Longer texts are left out of the fitting sample, never of the scoring.
-LONGEST_TRAINING_BYTES = 200_000
 #: A word gets a weight if it stands in so many of the sample's documents, at any sample size,
 LEAST_DOCUMENTS = 3
 #: and if its likelihood ratio shows that it separates the classes (chance gives one word in 100 this much).
@@ -30,6 +28,9 @@ LEAST_EVIDENCE = 6.63
 MOST_WORDS = 50_000
 #: Besides a word itself, its first bytes count, so that all its inflections do.
 STEMS = (4, 5, 6)
+#: Less likely sentences don't add up: thousands of clean ones would make any long text toxic.
+#: This is the greatest bound that lost no toxic document when chosen by the training folds alone.
+LEAST_PROBABILITY = 0.05
 
 #: Every byte as the model reads it: lower case, and marks and digits as spaces.
 READ = LOWER.copy()
@@ -93,6 +94,13 @@ def noisy_or(p: np.ndarray, first: np.ndarray) -> np.ndarray:
     return -np.expm1(np.add.reduceat(np.log1p(-p), first[:-1])) if len(first) > 1 else np.zeros(0)
 
 
+def document_scores(p: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Noisy-or of the suspicious sentences; without any, the greatest probability of a sentence."""
+    if len(first) < 2:
+        return np.zeros(0)
+    return np.maximum(noisy_or(np.where(p >= LEAST_PROBABILITY, p, 0), first), np.maximum.reduceat(p, first[:-1]))
+
+
 def fit(words: np.ndarray, at: np.ndarray, sentence: np.ndarray, sizes: np.ndarray, y: np.ndarray,
         rounds: int = 150, rate: float = 0.1, decay: float = 5e-5) -> Model:
     """Fit a weight for each of ``words``.
@@ -139,16 +147,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
     rare a word may be doesn't depend on the sample's size, so that the toxic words of less
     common languages count too. Without labels every text scores a half or more.
     """
-    sample = saved(training_rows(docs, labels, "toxic", usable, TRAINING_DOCUMENTS).where(
-        F.octet_length("text") <= LONGEST_TRAINING_BYTES), "toxicity-sample")
+    sample = saved(training_rows(docs, labels, "toxic", usable, TRAINING_DOCUMENTS), "toxicity-sample")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
         for batch in batches:
-            s = read_sentences(batch["text"])
+            row = 0
+            for texts in row_slices(batch["text"]):
+                yield texts, batch["label"].slice(row, len(texts))
+                row += len(texts)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, label in slices(batches):
+            s = read_sentences(texts)
             ends = np.searchsorted(s.sentence, s.first)
             used = [np.unique(s.hashes[a:b]) for a, b in zip(ends[:-1], ends[1:])]
             words, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *used]), return_inverse=True)
-            toxic = np.repeat(batch["label"].to_numpy() == 1, [len(u) for u in used])
+            toxic = np.repeat(label.to_numpy() == 1, [len(u) for u in used])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(words.view(np.int64)), *(pa.array(np.bincount(at[which], minlength=len(words)))
                                                    for which in (toxic, ~toxic))], ["word", "toxic", "clean"])
@@ -163,8 +177,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
     words = np.sort(shared["word"].to_numpy().view(np.uint64))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            s = read_sentences(batch["text"])
+        for texts, label in slices(batches):
+            s = read_sentences(texts)
             known = np.isin(s.hashes, words)
             at, sentence = np.searchsorted(words, s.hashes[known]).astype(np.int32), s.sentence[known]
             ends = np.searchsorted(sentence, s.first)
@@ -172,7 +186,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
             yield pa.RecordBatch.from_arrays([
                 pa.array([at[a:b].tobytes() for a, b, _ in cuts], pa.binary()),
                 pa.array([(sentence[a:b] - f).astype(np.int32).tobytes() for a, b, f in cuts], pa.binary()),
-                pa.array(np.diff(s.first)), batch["label"]], ["at", "sentence", "sentences", "label"])
+                pa.array(np.diff(s.first)), label], ["at", "sentence", "sentences", "label"])
 
     found = sample.mapInArrow(extract, "at binary, sentence binary, sentences long, label int").toArrow()
     found = found.sort_by([("label", "ascending"), ("sentences", "ascending"), ("at", "ascending")])
@@ -186,7 +200,8 @@ def find_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``) and name its offending sentences.
 
     Returns ``doc_id``, ``score`` (0 to 1) and ``sentences``, the sentences that are toxic
-    with a probability of at least a half. Null counts as empty.
+    with a probability of at least a half. Null counts as empty. A long text isn't toxic
+    for its length: sentences that are most likely clean don't add up.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,7 +216,7 @@ def find_toxicity(docs: DataFrame, model: Model) -> DataFrame:
                     doc = np.searchsorted(s.first, i, side="right") - 1
                     found[doc].append(data[s.cuts[i]:s.cuts[i + 1]].tobytes().decode(errors="replace").strip())
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(noisy_or(p, s.first)), pa.array(found, pa.list_(pa.string()))],
+                    [ids, pa.array(document_scores(p, s.first)), pa.array(found, pa.list_(pa.string()))],
                     ["doc_id", "score", "sentences"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
