@@ -5,6 +5,8 @@ block may go out from slot ``floor(k P / a)`` on and must go out by slot
 ``ceil((k + 1) P / a)``. Serving the released block with the earliest deadline keeps
 every source less than one block from its target at every moment. The schedule repeats
 after ``P`` slots, so one period, a few thousand numbers, orders a corpus of any size.
+A source whose weight isn't a whole number of parts gets a slot more and a little less
+than a block in each, so that rounding never adds up, however long the mix is.
 Sources with a weight of less than one part share the slots of a pool. Each of them runs
 through these at its own pace, so it goes out as often as its weight says, however small.
 All work is done by DataFrame functions.
@@ -74,8 +76,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, int] | None = None,
     Returns ``doc_id``, ``source``, ``text_hash``, ``epoch``, ``slot`` and ``start``;
     the order is by ``slot``, then ``start``, the bytes of the source that lie before.
     Repeated rows share one row here. A document belongs to the block in which it
-    starts, so a source is off its target by less than a block and a document. Slots of
-    the pool can hold less than a block, or nothing.
+    starts, so a source is off its target by less than a block and a document. Slots can
+    hold less than a block, and those of the pool nothing.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = saved(docs.select(
@@ -89,8 +91,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, int] | None = None,
 
     # at most as many entries as a period has parts, and the pool
     one = (sources.groupBy("entry").agg(F.sum("parts").alias("exact"))
-           .withColumn("parts", F.greatest(F.when(F.col("entry") == POOL, F.ceil("exact")).otherwise(
-               F.round("exact")), F.lit(1)).cast("long"))
+           .withColumn("parts", F.greatest(F.ceil("exact"), F.lit(1)).cast("long"))
            .agg(F.sort_array(F.collect_list(F.struct("entry", "parts"))).alias("entries"),
                 F.sum("parts").alias("period"))
            .where("period > 0")
@@ -111,8 +112,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, int] | None = None,
     total = F.greatest("total", F.lit(1)).cast("long")
     paced = sources.join(F.broadcast(entries.select("entry", "served")), "entry").select(
         "key", "entry",
-        F.when(pooled, block_bytes * F.col("parts") / F.col("served")).otherwise(block_bytes).alias("pace"),
-        F.when(pooled, total).otherwise(F.ceil(total / block_bytes) * block_bytes).cast("long").alias("span"),
+        (block_bytes * F.col("parts") / F.col("served")).alias("pace"), total.alias("span"),
         # pooled sources begin at different places, or all their first documents would go out at once
         F.when(pooled, F.floor(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) / (1 << 20) * total))
         .cast("long").alias("ahead"))
