@@ -70,13 +70,19 @@ def distances(query: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def nearest(queries: np.ndarray, others: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each query the places of its ``most`` nearest rows of ``others``, and their distances."""
+    """For each query the places of its ``most`` nearest rows of ``others``, and their distances.
+
+    Among equally near rows, the first ones are taken.
+    """
     norms = np.square(others).sum(1)
     for low in range(0, len(queries), 256):
         rough = norms - 2 * queries[low:low + 256] @ others.T
-        some = min(most + 4, len(others))
-        picked = np.argpartition(rough, some - 1, axis=1)[:, :some]
-        for query, at in zip(queries[low:low + 256], picked):
+        last = min(most + 4, len(others)) - 1
+        # all that may tie with the last one, in spite of rounding
+        slack = 1e-9 * (norms.max() + np.square(queries[low:low + 256]).sum(1))
+        near = rough <= (np.partition(rough, last, axis=1)[:, last] + slack)[:, None]
+        for query, chosen in zip(queries[low:low + 256], near):
+            at = np.flatnonzero(chosen)
             exact = distances(query, others[at])
             order = np.argsort(exact, kind="stable")[:most]
             yield at[order], exact[order]
@@ -203,6 +209,7 @@ def find_neighbours(vectors: DataFrame, wanted: Column, most: int = 10) -> DataF
     def search_block(own: pa.Table, asked: pa.Table) -> pa.Table:
         near = []
         if len(own) and len(asked):
+            own = own.take(np.argsort([ids[0] for ids in own["ids"].to_pylist()], kind="stable"))
             ids = own["ids"].to_pylist()
             near = [[{"score": d, "vec_id": i} for k, d in zip(at, far) for i in ids[k]] for at, far in nearest(
                 to_matrix(asked["vector"], dimensions), to_matrix(own["vector"], dimensions), most + 1)]
