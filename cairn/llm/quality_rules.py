@@ -27,8 +27,9 @@ MOST_REPEATED_PERCENT = 30
 MEASURES = {"symbol_share": 0.1, "duplicate_line_share": 0.5, "repeated_share": 0.2,
             "mean_word_chars": 4.0}
 SPREADS = 3.0
-#: Smaller groups go by all of their language.
-LEAST_DOCUMENTS = 200
+#: A group of so many documents goes half by its own quantiles and half by those of its
+#: language; a larger one more by its own.
+LANGUAGE_DOCUMENTS = 200
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -82,7 +83,10 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def thresholds(measured: DataFrame) -> DataFrame:
-    """The greatest usual value of each measure, per ``lang`` and ``source``."""
+    """The greatest usual value of each measure, per ``lang`` and ``source``.
+
+    Quartiles of a group are blended with those of its language, by the group's size.
+    """
     groups = measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"),
         *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
@@ -90,8 +94,10 @@ def thresholds(measured: DataFrame) -> DataFrame:
         *[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
 
     def usual(name: str) -> Column:
-        own = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.75))
+        own = F.col("n") / (F.col("n") + LANGUAGE_DOCUMENTS)
+        low, high = (own * F.kll_sketch_get_quantile_double(F.col(name), F.lit(q))
+                     + (1 - own) * F.kll_sketch_get_quantile_double(F.col(f"all_{name}"), F.lit(q))
+                     for q in (0.25, 0.75))
         return high + F.greatest(SPREADS * (high - low), F.lit(MEASURES[name]))
 
     return (groups.join(languages, F.col("lang").eqNullSafe(F.col("of")))
