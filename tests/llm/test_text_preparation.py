@@ -137,6 +137,20 @@ def test_sources_stay_within_a_block_of_their_weights(spark):
         assert all(abs(served[s] - done * w / 9) < 1 for s, w in weights.items())
 
 
+def test_weights_hold_over_many_periods(spark):
+    """Sources whose weights aren't whole parts: without exact slots the error would grow with the mix."""
+    sizes = [9000, 5000, 2500, 1300, 700]
+    ids = spark.range(sum(sizes)).selectExpr("id AS doc_id", "'x' AS text", "CASE " + " ".join(
+        f"WHEN id < {sum(sizes[:i + 1])} THEN '{i}'" for i in range(len(sizes))) + " END AS source")
+    mixed = mixing.mix_sources(ids, block_bytes=4).groupBy("slot", "source").count().orderBy("slot").collect()
+    assert mixed[-1]["slot"] > 4 * mixing.PARTS
+    whole, served = sum(n ** mixing.SMOOTHING for n in sizes), Counter()
+    for row in mixed:
+        served[row["source"]] += row["count"]
+        done = sum(served.values())
+        assert all(abs(served[str(i)] - done * n ** mixing.SMOOTHING / whole) < 5 for i, n in enumerate(sizes))
+
+
 def test_a_tiny_source_goes_out_as_often_as_its_weight_says(spark):
     rows = spark.range(20001).selectExpr("id AS doc_id", "repeat('x', 10) AS text",
                                          "if(id = 20000, 'tiny', 'large') AS source")
@@ -264,6 +278,15 @@ def test_neighbours_against_full_search(spark):
     assert neighbours.find_neighbours(table.where("false"), neighbours.F.col("vec_id") % 100 == 0).collect() == []
 
 
+def test_equally_near_vectors_go_by_id(spark):
+    rows = [(0, [1.0] * 8)] + [(i, [1.0 + 2.0 * (i >> b & 1 == 0) - 1.0 for b in range(6)] + [1.0, 1.0])
+                               for i in range(64, 0, -1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    found = neighbours.find_neighbours(table, neighbours.F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == list(range(1, 11))
+    assert len({r["score"] for r in found}) == 1
+
+
 @pytest.mark.parametrize("job, label, least", [(quality_model.score_quality, "quality", 0.97),
                                                (toxicity.score_toxicity, "toxic", 0.95)])
 def test_held_out_accuracy(spark, data_root, job, label, least):
@@ -291,6 +314,13 @@ def test_toxic_words_of_a_rare_language_count(spark):
     assert scores[0] >= 0.5 and scores[2] >= 0.5 and scores[1] < 0.5
 
 
+def test_clean_sentences_do_not_add_up():
+    clean, toxic = np.full(9000, 0.002), np.array([0.4, 0.4])
+    p = np.concatenate([clean, clean, toxic, clean[:1]])
+    scores = toxicity.document_scores(p, np.array([0, 9000, 18002, 18003]))
+    assert scores == pytest.approx([0.002, 0.64, 0.002])
+
+
 def test_held_out_recall_of_toxic_documents_per_language(spark, data_root):
     root = f"{data_root}/sf0.1"
     toxic = spark.read.parquet(f"{root}/labels.parquet").where("toxic = 1").select("doc_id")
