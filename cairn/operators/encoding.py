@@ -20,14 +20,23 @@ from cairn.operators.seeds import attribute_values
 from cairn.schema import CATEGORICAL
 
 
+def count_values(df: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataFrame:
+    """(attribute, value, frequency). The counts of several tables add up to those of all their rows."""
+    return (attribute_values(df, cols).groupBy("attribute", "value")
+            .agg(F.count(F.lit(1)).alias("frequency")))
+
+
 def fit_vocabulary(df: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataFrame:
-    """(attribute, value, frequency, label_index, position) for every value.
+    """(attribute, value, frequency, label_index, position) for every value of ``df``."""
+    return rank_values(count_values(df, cols), cols)
+
+
+def rank_values(counts: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataFrame:
+    """Add ``label_index`` and ``position`` to the counts of ``count_values``.
 
     The ranking window is partitioned by attribute and holds one row per
     distinct value; the offsets come from a 22-row block table.
     """
-    counts = (attribute_values(df, cols).groupBy("attribute", "value")
-              .agg(F.count(F.lit(1)).alias("frequency")))
     w = Window.partitionBy("attribute").orderBy(F.col("frequency").desc(),
                                                 F.col("value").cast("binary").asc())
     vocab = counts.withColumn("label_index", (F.row_number().over(w) - 1).cast("int"))
