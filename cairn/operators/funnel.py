@@ -37,10 +37,11 @@ def _gap_order(col: str, nulls_last: bool) -> Column:
 def similarity_floor(df: DataFrame, k: int) -> DataFrame:
     """One row: the similarity of the k-th best row (the lowest, if fewer rows).
 
-    Scores are whole numbers, so the histogram of scores is small; it is a
-    partial and final aggregate, and the cumulative count runs over it.
+    Every score in the histogram has a row at least, so the k-th best row has one of
+    the k highest scores. The cumulative count runs over these alone.
     """
-    hist = df.groupBy("similarity").agg(F.count(F.lit(1)).alias("_n"))
+    hist = (df.groupBy("similarity").agg(F.count(F.lit(1)).alias("_n"))
+            .orderBy(F.col("similarity").desc()).limit(k))
     w = Window.orderBy(F.col("similarity").desc()).rowsBetween(Window.unboundedPreceding,
                                                                 Window.currentRow)
     hist = hist.withColumn("_cum", F.sum("_n").over(w))
