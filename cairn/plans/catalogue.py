@@ -32,18 +32,17 @@ def latest_versions(trails: DataFrame) -> DataFrame:
 
     Order: edit time, then INPUT_DATE text, then geometry text (null lowest);
     rows still tied are ordered by their remaining columns, so the choice is
-    deterministic.  A ``max_by`` aggregate, reduced map-side, so a repeated
-    id is cheap.
+    deterministic.  The greatest row by these columns is the version itself, so
+    each column is carried once, and rows are reduced before the shuffle.
     """
     cols = trails.columns
     skip = ("feature_id", "EDIT_DATE", "INPUT_DATE", "geometry")
     rest = [c for c in PROPERTY_NAMES if c in cols and c not in skip]
     rest += [c for c in cols if c not in PROPERTY_NAMES and c not in skip]
-    key = F.struct(edit_time(F.col("EDIT_DATE")).alias("t"), F.col("INPUT_DATE"),
-                   F.col("geometry"), *[F.col(c) for c in rest])
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), key)
-    return (trails.filter(F.col("feature_id").isNotNull()).groupBy("feature_id")
-            .agg(best.alias("_v")).select(*[F.col(f"_v.{c}").alias(c) for c in cols]))
+    version = F.struct(edit_time(F.col("EDIT_DATE")).alias("_edited"), F.col("INPUT_DATE"),
+                       F.col("geometry"), *[F.col(c) for c in rest], F.col("EDIT_DATE"))
+    return (trails.filter(F.col("feature_id").isNotNull()).groupBy("feature_id").agg(F.max(version).alias("_v"))
+            .select(*[F.col(c) if c == "feature_id" else F.col(f"_v.{c}").alias(c) for c in cols]))
 
 
 def latest_trail_versions(spark: SparkSession, root: str) -> DataFrame:
