@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from cairn.plans import batch as B
@@ -56,3 +58,30 @@ def test_one_hot_dot_product_is_similarity(spark, sf0001):
     joined = scored.join(dots, "_row", "left").select(
         "similarity", F.coalesce("dot", F.lit(0)).alias("dot"))
     assert joined.filter(F.col("similarity") != F.col("dot")).count() == 0
+
+
+def test_profiles_of_sets_that_share_several_names_with_rows(spark):
+    from cairn.operators.batch import _subsets, name_tables, set_tables
+    from cairn.schema import CATEGORICAL, NAME_COLUMNS
+    rng = random.Random(4)
+    names = ["hot", *"abcdefg"]
+    rows = [{**dict.fromkeys(CATEGORICAL), **{c: rng.choice([None, *names]) for c in NAME_COLUMNS}, "surface": rng.choice(["dirt", "", None]),
+             "length_mi_": rng.randrange(40) / 4, "min_elevat": 1.0, "max_elevat": rng.choice([None, 9.0, 5.0])} for _ in range(300)]
+    # a popular name with a partner of its own in each row and in each set
+    rows += [{**rows[0], **dict(zip(NAME_COLUMNS, ["hot", f"row {i}", None, "hot"]))} for i in range(100)]
+    wanted = [sorted(rng.sample(names, rng.randrange(1, 9))) for _ in range(12)] + [["hot", f"set {i}"] for i in range(100)]
+    types = ", ".join(f"{c} {'double' if c in ('length_mi_', 'min_elevat', 'max_elevat') else 'string'}" for c in rows[0])
+    cand = spark.createDataFrame([tuple(r.values()) for r in rows], types)
+    sets = spark.createDataFrame(list(enumerate(wanted)), "set_id long, name_set array<string>")
+    profile, targets = set_tables(sets, cand)
+    got = {(r["set_id"], r["value"]): r["weight"] for r in profile.collect()}
+    means = {r["set_id"]: (r["seeds"], r["matched_names"], r["target_length"]) for r in targets.collect()}
+    held = {r[c] for r in rows for c in NAME_COLUMNS}
+    for i, liked in enumerate(wanted):
+        seeds = [r for r in rows if {r[c] for c in NAME_COLUMNS} & set(liked)]
+        for value in ("dirt", ""):
+            assert got.get((i, value), 0) == sum(r["surface"] == value for r in seeds)
+        assert means[i][:2] == (len(seeds), len(held & set(liked)))
+        assert abs(means[i][2] - sum(r["length_mi_"] for r in seeds) / len(seeds)) < 1e-9
+    # such sets aren't paired with the rows of the popular name
+    assert _subsets(sets.filter("set_id >= 12"), name_tables(cand)[1].select("together")).count() == 100
