@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from cairn.session import shared_dir
+from cairn.session import new_folder, shared_dir
 
 
 def _sym(edges: DataFrame) -> DataFrame:
@@ -68,22 +69,23 @@ def hops_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """(node, hops): breadth-first distance from the nearest source node.
 
     One round per hop level; each round joins only the newest frontier with
-    the edges and removes nodes already reached.
+    the edges.  Links go both ways, so a node next to the frontier that was reached
+    before lies in the frontier or the one before it, and no other has to be looked at.
+    ``edges`` are read in every round, so they should come from files.
     """
-    shared_dir(edges.sparkSession)
+    spark = edges.sparkSession
+    folder = new_folder(spark, "hops")
     sym = _sym(edges).filter(F.col("src") != F.col("dst"))
-    reached = sources.select(F.col("node"), F.lit(0).alias("hops")).distinct().checkpoint(
-        eager=True)
-    frontier = reached
-    level = 0
+    nodes = sources.select("node").distinct()
+    schema, level = nodes.schema, 0
+    before = spark.createDataFrame([], schema)
     while True:
-        level += 1
-        nxt = (frontier.join(sym, frontier["node"] == sym["src"]).select(
-            F.col("dst").alias("node")).distinct()
-            .join(reached.select("node"), "node", "left_anti")
-            .withColumn("hops", F.lit(level))).checkpoint(eager=True)
-        if nxt.isEmpty():
+        nodes.write.parquet(f"{folder}/hops={level}")
+        frontier = spark.read.schema(schema).parquet(f"{folder}/hops={level}")
+        if frontier.isEmpty():
             break
-        reached = reached.unionByName(nxt).checkpoint(eager=True)
-        frontier = nxt
-    return reached
+        known = frontier.unionByName(before)
+        nodes = (frontier.join(sym, frontier["node"] == sym["src"]).select(F.col("dst").alias("node"))
+                 .distinct().join(known, "node", "left_anti"))
+        before, level = frontier, level + 1
+    return spark.read.schema(schema.add("hops", IntegerType())).parquet(folder)
