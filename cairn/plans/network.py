@@ -13,7 +13,7 @@ from cairn.operators.seeds import name_match
 from cairn.operators.sizing import spread
 from cairn.plans.catalogue import latest_versions
 from cairn.schema import DEFAULT_NAMES, NAME_COLUMNS
-from cairn.session import read_table
+from cairn.session import read_table, saved
 
 FEATURE, ENDPOINT = "0", "1"
 
@@ -40,10 +40,19 @@ def segment_edges(nodes: DataFrame) -> DataFrame:
                       F.concat(F.lit(ENDPOINT), key).alias("dst")).distinct()
 
 
+def segment_links(edges: DataFrame) -> DataFrame:
+    """Each feature linked to the smallest one at each of its endpoints, which may be itself.
+
+    This connects the same features as the endpoints do, with fewer nodes.
+    """
+    least = edges.groupBy("dst").agg(F.min("src").alias("least"))
+    return edges.join(least, "dst").select("src", F.col("least").alias("dst")).distinct()
+
+
 def trail_network_components(spark: SparkSession, root: str) -> DataFrame:
     """Each line feature's network: smallest member id and member count."""
     nodes = line_nodes(read_table(spark, root, "trail_features"))
-    comp = components(segment_edges(nodes))
+    comp = components(segment_links(saved(segment_edges(nodes), "segment-ends")))
     feats = comp.filter(F.col("node").startswith(FEATURE)).select(
         F.expr("substring(node, 2)").alias("feature_id"),
         F.expr("substring(component, 2)").alias("component_id"))
@@ -55,7 +64,7 @@ def trail_network_components(spark: SparkSession, root: str) -> DataFrame:
 def network_hops(spark: SparkSession, root: str,
                  names: Sequence[str] = DEFAULT_NAMES) -> DataFrame:
     nodes = line_nodes(read_table(spark, root, "trail_features"))
-    edges = segment_edges(nodes)
+    edges = saved(segment_edges(nodes), "segment-ends")
     seeds = nodes.filter(name_match(names)).select(
         F.concat(F.lit(FEATURE), "feature_id").alias("node"))
     reached = hops_from(edges, seeds)

@@ -58,3 +58,13 @@ def test_hops_match_bfs(spark, sf001):
     want = {k[1:]: d // 2 for k, d in dist.items() if k.startswith("0")}
     got = {r["feature_id"]: r["hops"] for r in network.network_hops_from_seeds(spark, sf001).collect()}
     assert got == want
+
+
+def test_rounds_start_from_written_links(spark, sf0001, monkeypatch):
+    read = []
+    for name in ("components", "hops_from"):
+        search = getattr(network, name)
+        monkeypatch.setattr(network, name, lambda edges, *rest, search=search: read.extend(edges.inputFiles()) or search(edges, *rest))
+    network.trail_network_components(spark, sf0001)
+    network.network_hops_from_seeds(spark, sf0001)
+    assert read and not any("trail_features" in file for file in read)
