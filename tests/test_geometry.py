@@ -109,5 +109,9 @@ def test_batch_plan_limits_per_set(spark, sf0001):
     from cairn.plans.batch import BatchPlan
     plan = BatchPlan(spark.read.parquet(f"{sf0001}/trail_features.parquet"),
                      spark.read.parquet(f"{sf0001}/trail_requests.parquet"))
-    text = plan.first_cut()._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in text
+    def text(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+    # the search itself limits the rows of each set, so none of them has to travel to be ranked
+    after_search = text(plan.first_cut()).split("MapInArrow")[0]
+    assert "Exchange" not in after_search and "Window" not in after_search
+    assert "WindowGroupLimit" in text(plan.answers())
