@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cairn.plans import batch as B
@@ -85,3 +86,18 @@ def test_profiles_of_sets_that_share_several_names_with_rows(spark):
         assert abs(means[i][2] - sum(r["length_mi_"] for r in seeds) / len(seeds)) < 1e-9
     # such sets aren't paired with the rows of the popular name
     assert _subsets(sets.filter("set_id >= 12"), name_tables(cand)[1].select("together")).count() == 100
+
+
+def test_rows_with_rare_names_are_sent_whole(spark, monkeypatch, capsys):
+    from cairn.operators import batch
+    monkeypatch.setattr(batch, "FREQUENT", 3)
+    held = spark.createDataFrame([(["often"], "dirt", None)] * 3 + [(["once"], "dirt", "yes"), (["unasked"], "dirt", "no")],
+                                 "together array<string>, surface string, dogs string")
+    asked = spark.createDataFrame([(["often"], 3), (["once"], 1)], "together array<string>, seeds long")
+    frequent, rare = batch.name_profiles(held, asked, ["surface", "dogs"])
+    assert [tuple(r) for r in frequent.collect()] == [(["often"], "surface", "dirt", 3)]
+    assert sorted(tuple(r) for r in rare.collect()) == [(["once"], "dogs", "yes", 1), (["once"], "surface", "dirt", 1)]
+    # an entry for each value of each row would take several times the space of the rows
+    rare.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("attribute" in line for line in shuffles)
