@@ -101,3 +101,13 @@ def test_rows_with_rare_names_are_sent_whole(spark, monkeypatch, capsys):
     rare.explain()
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("attribute" in line for line in shuffles)
+
+
+def test_geometries_of_a_large_catalogue_stay_where_they_are(spark, sf0001, monkeypatch):
+    trails = spark.read.parquet(f"{sf0001}/trail_features.parquet")
+    requests = spark.read.parquet(f"{sf0001}/trail_requests.parquet").limit(5)
+    want = B.recommend_batch_df(trails, requests).drop("name").collect()
+    monkeypatch.setattr(B, "DEALT_ROWS", 10)
+    monkeypatch.setattr(B, "spread", lambda rows: pytest.fail("all geometries were copied"))
+    got = B.recommend_batch_df(trails, requests).drop("name").collect()
+    assert want and sorted(got) == sorted(want)
