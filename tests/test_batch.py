@@ -103,6 +103,20 @@ def test_rows_with_rare_names_are_sent_whole(spark, monkeypatch, capsys):
     assert shuffles and not any("attribute" in line for line in shuffles)
 
 
+def test_rows_with_frequent_names_never_meet_in_one_task(spark, capsys):
+    from cairn.operators import batch
+    held = spark.createDataFrame([(["often"], "dirt")], "together array<string>, surface string")
+    asked = spark.createDataFrame([(["often"], batch.FREQUENT)], "together array<string>, seeds long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for rows, kind in zip(batch.name_profiles(held, asked, ["surface"]), ("LeftSemi", "LeftAnti")):
+            rows.explain()
+            assert any("BroadcastHashJoin" in line and kind in line for line in capsys.readouterr().out.splitlines())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_geometries_of_a_large_catalogue_stay_where_they_are(spark, sf0001, monkeypatch):
     trails = spark.read.parquet(f"{sf0001}/trail_features.parquet")
     requests = spark.read.parquet(f"{sf0001}/trail_requests.parquet").limit(5)
