@@ -125,3 +125,17 @@ def test_geometries_of_a_large_catalogue_stay_where_they_are(spark, sf0001, monk
     monkeypatch.setattr(B, "spread", lambda rows: pytest.fail("all geometries were copied"))
     got = B.recommend_batch_df(trails, requests).drop("name").collect()
     assert want and sorted(got) == sorted(want)
+
+
+def test_counts_of_names_go_to_sets_as_lists(spark, capsys):
+    from cairn.operators.batch import set_tables
+    from cairn.schema import CATEGORICAL, NAME_COLUMNS
+    cols = [*NAME_COLUMNS, *CATEGORICAL]
+    rows = spark.createDataFrame([("a", *[None] * 3, *["yes"] * len(CATEGORICAL), 1.0, 2.0, 3.0)],
+                                 ", ".join(f"{c} string" for c in cols) + ", length_mi_ double, min_elevat double, max_elevat double")
+    profile, _ = set_tables(spark.createDataFrame([(1, ["a"])], "set_id long, name_set array<string>"), rows)
+    assert profile.count() == len(CATEGORICAL)
+    profile.explain()
+    # a row for each count of each set would take several times the space
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(set_id" in line]
+    assert shuffles and not any("attribute" in line.split("[plan_id")[0] for line in shuffles)
